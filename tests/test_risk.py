@@ -1,0 +1,33 @@
+"""Scored table, residuals and error distributions, checked against DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from errorscope.plans import risk, scored
+from errorscope.plans.context import PREPARE_SCORED_TABLE_SQL
+
+from .conftest import check_against_sql
+
+CASES = [
+    (scored.prepare_scored_table, PREPARE_SCORED_TABLE_SQL, "row_id"),
+    (scored.regression_residuals, scored.REGRESSION_RESIDUALS_SQL, ["model_name", "row_id"]),
+    (scored.classification_residuals, scored.CLASSIFICATION_RESIDUALS_SQL, ["model_name", "row_id"]),
+    (risk.exceedance_report, risk.EXCEEDANCE_REPORT_SQL, "threshold"),
+    (risk.exceedance_curve, risk.EXCEEDANCE_CURVE_SQL, "threshold"),
+    (risk.exceedance_by_model, risk.EXCEEDANCE_BY_MODEL_SQL, "model_name"),
+    (risk.error_histogram, risk.ERROR_HISTOGRAM_SQL, "bin"),
+    (risk.kde_curve, risk.KDE_CURVE_SQL, "point"),
+]
+
+
+@pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, data_dir, duck_db, job, sql, key):
+    check_against_sql(spark, data_dir, duck_db, job, sql, key)
+
+
+def test_exceedance_curve_never_rises(spark, data_dir):
+    rows = risk.exceedance_curve(spark, data_dir).orderBy("threshold").collect()
+    probs = [r.probability for r in rows]
+    assert probs[0] == 1.0
+    assert all(b <= a + 1e-12 for a, b in zip(probs, probs[1:]))
