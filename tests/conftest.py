@@ -51,10 +51,22 @@ def duck_db(data_dir):
     return duck(data_dir)
 
 
+def _plain_times(df: pd.DataFrame) -> pd.DataFrame:
+    """Time-zone-aware columns as naive UTC, as Spark returns them in a UTC session."""
+    df = df.copy()
+    for c in df.columns:
+        if isinstance(df[c].dtype, pd.DatetimeTZDtype):
+            df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        if df[c].dtype.kind == "M":
+            df[c] = df[c].astype("datetime64[us]")
+    return df
+
+
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key, rtol: float = 1e-9):
     """Same rows and columns; doubles equal within rtol; nulls match nulls."""
     key = [key] if isinstance(key, str) else list(key)
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
+    actual, expected = _plain_times(actual), _plain_times(expected)
     a = actual.sort_values(key).reset_index(drop=True)
     b = expected.sort_values(key).reset_index(drop=True)
     assert len(a) == len(b), (len(a), len(b))
