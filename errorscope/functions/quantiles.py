@@ -17,12 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from errorscope.functions.ranking import global_rank
+from errorscope.session import materialize
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and probability: (*by, q, value, n)."""
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                    materialized: bool = True) -> DataFrame:
+    """One row per group and probability: (*by, q, value, n).
+
+    The (group, value) projection is read by several branches of the plan, so
+    by default it is computed once into the checkpoint folder.
+    """
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+    if materialized:
+        vals = materialize(vals)
     if not by:
         vals = vals.withColumn("_all", F.lit(0))
     keys = by or ["_all"]
@@ -44,10 +52,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     return out.drop("_all") if not by else out
 
 
-def quantile_map(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def quantile_map(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                 materialized: bool = True) -> DataFrame:
     """As `exact_quantiles`, one row per group with a column `q<i>` per probability."""
     by = list(by)
-    long = exact_quantiles(df, value, probs, by)
+    long = exact_quantiles(df, value, probs, by, materialized)
     aggs = [F.max(F.when(F.col("q") == float(p), F.col("value"))).alias(f"q{i}") for i, p in enumerate(probs)]
     if by:
         return long.groupBy(*by).agg(F.max("n").alias("n"), *aggs)

@@ -14,7 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+# Each value bucket should hold about this many rows; the count of buckets per
+# group follows from the group's size, capped at MAX_BUCKETS.
+ROWS_PER_BUCKET = 200_000
+MAX_BUCKETS = 4096
 
 
 def utc_date(ts: Column) -> Column:
@@ -22,17 +25,18 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _bucket(order_col: str, buckets: int, descending: bool) -> Column:
+def _bucket(order_col: str, descending: bool) -> Column:
     v = F.col(order_col).cast("double")
     span = F.col("_mx") - F.col("_mn")
-    raw = F.when(span > 0, F.floor((v - F.col("_mn")) / span * buckets)).otherwise(F.lit(0))
-    b = F.least(raw, F.lit(buckets - 1)).cast("int")
-    return (F.lit(buckets - 1) - b) if descending else b
+    nb = F.col("_nb")
+    raw = F.when(span > 0, F.floor((v - F.col("_mn")) / span * nb)).otherwise(F.lit(0))
+    b = F.least(raw, nb - 1).cast("int")
+    return (nb - 1 - b) if descending else b
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order_col: str, sums: dict[str, Column],
                    descending: bool = False, tiebreak: Sequence[Column] = (),
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Adds, per group `by`, inclusive running sums of each `sums` expression in
     the order of `order_col` (then `tiebreak`), named `cum_<name>`.
 
@@ -46,9 +50,12 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, sums: dict[
     base = df.filter(F.col(order_col).isNotNull())
     base = base.withColumns({f"_v_{k}": v for k, v in sums.items()})
     ranges = base.groupBy(*by).agg(F.min(F.col(order_col).cast("double")).alias("_mn"),
-                                   F.max(F.col(order_col).cast("double")).alias("_mx"))
+                                   F.max(F.col(order_col).cast("double")).alias("_mx"),
+                                   F.count(F.lit(1)).alias("_n"))
+    ranges = ranges.withColumn("_nb", F.least(F.lit(MAX_BUCKETS), F.greatest(
+        F.lit(1), F.ceil(F.col("_n") / rows_per_bucket))).cast("int")).drop("_n")
     keyed = base.join(F.broadcast(ranges), by)
-    keyed = keyed.withColumn("_bucket", _bucket(order_col, buckets, descending)).drop("_mn", "_mx")
+    keyed = keyed.withColumn("_bucket", _bucket(order_col, descending)).drop("_mn", "_mx", "_nb")
     totals = keyed.groupBy(*by, "_bucket").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
     w_off = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_bucket", *[
@@ -63,7 +70,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, sums: dict[
 
 
 def global_rank(df: DataFrame, by: Sequence[str], order_col: str, tiebreak: Sequence[Column] = (),
-                descending: bool = False, name: str = "rank", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                descending: bool = False, name: str = "rank", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Row number (1-based) per group in the order of `order_col`, then `tiebreak`."""
-    out = running_totals(df, by, order_col, {"_one": F.lit(1)}, descending, tiebreak, buckets)
+    out = running_totals(df, by, order_col, {"_one": F.lit(1)}, descending, tiebreak, rows_per_bucket)
     return out.withColumnRenamed("cum__one", name)

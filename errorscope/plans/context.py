@@ -13,6 +13,7 @@ from errorscope.operators.features import MODEL_FEATURES, any_null, typed_featur
 from errorscope.operators.labels import current_labels
 from errorscope.operators.predictions import current_predictions, select_log
 from errorscope.operators.residuals import regression_residuals
+from errorscope.session import materialize
 from errorscope.sources.tables import AuditTables
 
 SCORED_COLUMNS = (
@@ -60,14 +61,20 @@ class AuditContext:
         return self.predictions([self.audited_model], run_no=0)
 
     @cached_property
-    def scored(self) -> DataFrame:
+    def scored_plan(self) -> DataFrame:
         """The audited model's scored table: clean features, current label and
-        current prediction joined by row_id, with residuals."""
+        current prediction joined by row_id, with residuals (lazy plan)."""
         labels = self.labels.filter(F.col("mpg").isNotNull()).select("row_id", F.col("mpg").alias("y"))
         preds = self.audited_predictions.filter(F.col("prediction").isNotNull()).select("row_id", "prediction")
         joined = self.clean_features.join(labels, "row_id").join(preds, "row_id")
         return regression_residuals(joined).select(*SCORED_COLUMNS)
 
+    @cached_property
+    def scored(self) -> DataFrame:
+        """The scored table computed once into the checkpoint folder; reports
+        read it in several passes, and the joins behind it run only once."""
+        return materialize(self.scored_plan)
+
     def scored_quarantine(self) -> DataFrame:
         """Feature rows left out of the scored table, each with the first reason
         that applies: sentinel, incomplete, no label, no prediction."""

@@ -38,3 +38,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def materialize(df):
+    """Computes a frame once into the shared checkpoint folder and returns a
+    frame that reads it back, cutting the lineage.
+
+    Used for inputs that a job reads in several branches, so that an expensive
+    upstream plan (joins, aggregations) runs once, and so that a lost executor
+    costs a re-read rather than a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

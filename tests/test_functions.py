@@ -40,6 +40,7 @@ def test_exact_quantiles_match_numpy_with_ties_and_groups(spark):
     vals.append(("c", 5.0))
     df = spark.createDataFrame(vals, "g string, x double").repartition(5)
     got = {(r.g, r.q): r.value for r in exact_quantiles(df, "x", [0.0, 0.25, 0.5, 0.9, 1.0], ["g"]).collect()}
+    assert len(got) == 15
     for g in ("a", "b", "c"):
         xs = np.array([v for k, v in vals if k == g])
         for q in (0.0, 0.25, 0.5, 0.9, 1.0):
@@ -48,7 +49,7 @@ def test_exact_quantiles_match_numpy_with_ties_and_groups(spark):
 
 def test_global_rank_is_a_permutation(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") % 97).cast("double").alias("v"), "id")
-    ranked = global_rank(df, [], "v", tiebreak=[F.col("id")]).orderBy("rank").collect()
+    ranked = global_rank(df, [], "v", tiebreak=[F.col("id")], rows_per_bucket=300).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(1, 5001))
     keys = [(r.v, r.id) for r in ranked]
     assert keys == sorted(keys)
