@@ -2,10 +2,10 @@
 group's values in one place.
 
 `F.percentile` keeps every distinct value of a group in one aggregation buffer,
-which fails for a group of billions of rows. Here each value gets its rank from
-the range-bucketed running count of `ranking.running_totals`; only the rows at
-the two ranks around each requested position are kept, and the interpolation
-runs on those. Position p·(n − 1) (0-based) of the sorted values, as NumPy's
+which fails for a group of billions of rows. Here each distinct value gets its
+rank range from the range-bucketed running count of `ranking.running_totals`;
+only the values at the two ranks around each requested position are kept, and
+the interpolation runs on those. Position p·(n − 1) (0-based) of the sorted values, as NumPy's
 default `linear` method.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from errorscope.functions.ranking import global_rank
+from errorscope.functions.ranking import running_totals
 from errorscope.session import materialize
 
 
@@ -24,17 +24,20 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                     materialized: bool = True) -> DataFrame:
     """One row per group and probability: (*by, q, value, n).
 
-    The (group, value) projection is read by several branches of the plan, so
-    by default it is computed once into the checkpoint folder.
+    Values are first counted per (group, value) with partial aggregation, so
+    repeated values cost nothing; ranks are running sums of those counts. The
+    counted table is read by several branches, so by default it is computed
+    once into the checkpoint folder.
     """
     by = list(by)
+    keys = by or ["_all"]
     vals = df.select(*by, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    if materialized:
-        vals = materialize(vals)
     if not by:
         vals = vals.withColumn("_all", F.lit(0))
-    keys = by or ["_all"]
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    counted = vals.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    if materialized:
+        counted = materialize(counted)
+    counts = counted.groupBy(*keys).agg(F.sum("_c").alias("n"))
     targets = counts.select(*keys, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
     pos = F.col("q") * (F.col("n") - 1)
     targets = targets.select(*keys, "n", "q",
@@ -42,13 +45,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                              (F.ceil(pos) + 1).cast("long").alias("r_hi"),
                              (pos - F.floor(pos)).alias("frac"))
     needed = targets.select(*keys, F.explode(F.array("r_lo", "r_hi")).alias("rank")).distinct()
-    ranked = global_rank(vals, keys, "_x")
-    picked = ranked.join(needed, [*keys, "rank"]).select(*keys, "rank", "_x")
+    ranked = running_totals(counted, keys, "_x", {"c": F.col("_c")})
+    # a counted value covers ranks cum_c − _c + 1 .. cum_c
+    picked = ranked.join(needed, keys).filter(
+        (F.col("rank") > F.col("cum_c") - F.col("_c")) & (F.col("rank") <= F.col("cum_c"))
+    ).select(*keys, "rank", "_x")
     lo = picked.select(*keys, F.col("rank").alias("r_lo"), F.col("_x").alias("v_lo"))
     hi = picked.select(*keys, F.col("rank").alias("r_hi"), F.col("_x").alias("v_hi"))
     out = targets.join(lo, [*keys, "r_lo"]).join(hi, [*keys, "r_hi"])
     val = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
-    out = out.select(*keys, "q", val.alias("value"), "n")
+    out = out.select(*keys, "q", val.alias("value"), F.col("n").cast("long").alias("n"))
     return out.drop("_all") if not by else out
 
 
