@@ -53,8 +53,14 @@ def duck_db(data_dir):
 
 def _plain_times(df: pd.DataFrame) -> pd.DataFrame:
     """Time-zone-aware columns as naive UTC, as Spark returns them in a UTC session."""
+    import datetime
+
     df = df.copy()
     for c in df.columns:
+        if df[c].dtype == object:
+            first = next((v for v in df[c] if v is not None and not (isinstance(v, float) and np.isnan(v))), None)
+            if isinstance(first, datetime.date):
+                df[c] = pd.to_datetime(df[c])
         if isinstance(df[c].dtype, pd.DatetimeTZDtype):
             df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if df[c].dtype.kind == "M":
