@@ -50,3 +50,20 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# A task of a fan-out (rows × experiments, rows × terms, rows × probes) should
+# produce about this many rows.
+FANOUT_ROWS_PER_TASK = 1_000_000
+
+
+def spread_for_fanout(df, n_rows: int, factor: int, rows_per_task: int = FANOUT_ROWS_PER_TASK):
+    """Repartitions `df` (n_rows rows) before each row fans out to `factor`
+    rows, so the generated rows are spread over enough tasks. A small input
+    that is one partition after aggregation would otherwise explode inside a
+    single task."""
+    import math
+
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(parallelism, math.ceil(n_rows * factor / rows_per_task))
+    return df.repartition(parts)
