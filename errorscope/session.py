@@ -49,7 +49,13 @@ def materialize(df):
     costs a re-read rather than a recomputation.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = df.checkpoint(eager=True)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < parallelism:
+        # Adaptive execution coalesced a small result into few partitions;
+        # spread it so that later fan-outs and windows use every core.
+        out = out.repartition(parallelism).checkpoint(eager=True)
+    return out
 
 
 # A task of a fan-out (rows × experiments, rows × terms, rows × probes) should

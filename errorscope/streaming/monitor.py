@@ -11,6 +11,9 @@ restart overwrites its own output and nothing is counted twice:
    minus that of the one it supersedes, looked up among earlier batches' rows;
    written to `deltas/batch=<id>`.
 
+Each batch's rows are written before its deltas, and a batch only reads rows
+of earlier batches, so a replay recomputes the same deltas.
+
 The daily table is the sum of all deltas per (model, day), a small aggregate
 over small files. A superseded prediction therefore counts nowhere, and a late
 row updates the day it was scored on.
@@ -99,8 +102,7 @@ class ErrorMonitor:
                         "scored_at", "received_at").distinct()
                 .withColumn("bucket", F.pmod(F.xxhash64("row_id"), F.lit(BUCKETS)).cast("int")))
         rows = rows.cache()
-        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .partitionBy("batch", "bucket").parquet(f"{self.state_dir}/rows/_tmp_{batch_id}"))
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.state_dir}/rows/batch={batch_id}")
         earlier = self._stored_rows(batch_id)
         touched = rows.select(*KEY, "bucket").distinct()
         new_best = _best(rows.drop("bucket"))
@@ -118,24 +120,9 @@ class ErrorMonitor:
         delta = contributions(changed_new, self.labels, 1.0)
         if changed_old is not None:
             delta = delta.unionByName(contributions(changed_old, self.labels, -1.0))
-        delta.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch").parquet(
-            f"{self.state_dir}/deltas/_tmp_{batch_id}")
-        self._publish(batch_id)
+        delta.write.mode("overwrite").parquet(f"{self.state_dir}/deltas/batch={batch_id}")
         rows.unpersist()
 
-    def _publish(self, batch_id: int) -> None:
-        """Moves this batch's files under rows/ and deltas/ via Hadoop FS renames."""
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        for part in ("rows", "deltas"):
-            src = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{part}/_tmp_{batch_id}/batch={batch_id}")
-            dst = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{part}/batch={batch_id}")
-            fs = src.getFileSystem(conf)
-            if fs.exists(dst):
-                fs.delete(dst, True)
-            fs.rename(src, dst)
-            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{part}/_tmp_{batch_id}"), True)
-
     def daily(self) -> DataFrame:
         return daily_from_sums(self.spark.read.parquet(f"{self.state_dir}/deltas").drop("batch"))
 
