@@ -35,8 +35,10 @@ def unique_features(features: DataFrame) -> DataFrame:
 
 
 def typed_features(features: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
-    """Unique rows with horsepower parsed and a flag for the sentinel."""
-    return unique_features(features).select(
+    """Unique rows with horsepower parsed and a flag for the sentinel. Only the
+    model columns are read; free text such as car_name never leaves the scan."""
+    needed = ["row_id", "split", *MODEL_FEATURES]
+    return unique_features(features.select(*needed)).select(
         "row_id",
         "split",
         "cylinders",
