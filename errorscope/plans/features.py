@@ -241,3 +241,44 @@ d AS (SELECT r.r AS round, floor((('0x' || substr(md5('42:' || r.r::VARCHAR || '
               / 4503599627370496.0) * nn.n)::BIGINT AS idx
       FROM nn, range(1, 201) r(r), range(0, (SELECT n FROM nn)) j(j))
 SELECT round::INTEGER AS round, t.row_id, count(*)::INTEGER AS times FROM d JOIN t USING (idx) GROUP BY ALL"""
+
+_BIN_LONG_SQL = f"""WITH {SCORED_SQL},
+long AS (UNPIVOT (SELECT row_id, displacement, horsepower, weight::DOUBLE AS weight, acceleration, y, prediction FROM scored)
+         ON displacement, horsepower, weight, acceleration, y, prediction INTO NAME column_name VALUE value),
+r AS (SELECT column_name, min(value) AS mn, max(value) AS mx, count(value) AS cnt FROM long GROUP BY ALL),
+k AS (SELECT *, {{k}} AS n_bins FROM r),
+e AS (SELECT column_name, n_bins,
+             CASE WHEN mn = mx THEN (CASE WHEN mn <> 0 THEN mn - 0.001 * abs(mn) ELSE -0.001 END) ELSE mn END AS start,
+             CASE WHEN mn = mx THEN (CASE WHEN mx <> 0 THEN mx + 0.001 * abs(mx) ELSE 0.001 END) ELSE mx END AS stop,
+             mn = mx AS flat FROM k),
+w AS (SELECT *, (stop - start) / n_bins AS width,
+             CASE WHEN flat THEN start ELSE start - (stop - start) * 0.001 END AS first_edge FROM e),
+b AS (SELECT l.row_id, l.column_name, l.value, w.n_bins,
+             (SELECT count(*) FROM range(1, w.n_bins) j(j) WHERE w.start + j * w.width < l.value)::INTEGER AS bin,
+             w.start, w.width, w.first_edge FROM long l JOIN w USING (column_name))
+SELECT row_id, column_name, value, n_bins::INTEGER AS n_bins, bin,
+       CASE WHEN bin = 0 THEN first_edge ELSE start + bin * width END AS lo, start + (bin + 1) * width AS hi FROM b"""
+
+BIN_EQUAL_WIDTH_SQL = ("SELECT row_id, column_name, value, bin, lo, hi FROM ("
+                       + _BIN_LONG_SQL.replace("{k}", "15") + ")")
+
+BIN_AUTO_SQL = _BIN_LONG_SQL.replace("{k}", "greatest(1, ceil(2 * pow(cnt, 1.0 / 3)))::INTEGER")
+
+ENCODE_FEATURES_SQL = f"""{_LEVELS_SQL},
+s AS (SELECT avg(displacement) AS md, coalesce(nullif(stddev_pop(displacement), 0), 1) AS sd,
+             avg(horsepower) AS mh, coalesce(nullif(stddev_pop(horsepower), 0), 1) AS sh,
+             avg(weight) AS mw, coalesce(nullif(stddev_pop(weight), 0), 1) AS sw,
+             avg(acceleration) AS ma, coalesce(nullif(stddev_pop(acceleration), 0), 1) AS sa
+      FROM scored WHERE split = 'train'),
+num AS (SELECT row_id, 'displacement' AS feature, 'displacement' AS source_column, 1 AS position, (displacement - md) / sd AS value FROM scored, s
+        UNION ALL SELECT row_id, 'horsepower', 'horsepower', 2, (horsepower - mh) / sh FROM scored, s
+        UNION ALL SELECT row_id, 'weight', 'weight', 3, (weight - mw) / sw FROM scored, s
+        UNION ALL SELECT row_id, 'acceleration', 'acceleration', 4, (acceleration - ma) / sa FROM scored, s),
+ind AS (SELECT c, v, 4 + row_number() OVER (ORDER BY CASE c WHEN 'cylinders' THEN 1 WHEN 'model_year' THEN 2 ELSE 3 END, v) AS position
+        FROM kept)
+SELECT row_id, feature, source_column, position::INTEGER AS position, value FROM num
+UNION ALL
+SELECT s.row_id, ind.c || '_' || ind.v, ind.c, ind.position::INTEGER,
+       (CASE WHEN (ind.c = 'cylinders' AND s.cylinders = ind.v) OR (ind.c = 'model_year' AND s.model_year = ind.v)
+                  OR (ind.c = 'origin' AND s.origin = ind.v) THEN 1.0 ELSE 0.0 END)
+FROM scored s, ind"""

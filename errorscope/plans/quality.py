@@ -174,3 +174,18 @@ long AS (SELECT 'first' AS version, first_y AS label, prediction, first_y <> y A
 SELECT version, count(*) AS n, avg(abs(label - prediction)) AS mae,
        avg(CASE WHEN label <> 0 THEN abs((label - prediction) / label) END) AS mape, count_if(changed) AS n_changed
 FROM long GROUP BY version"""
+
+MISSING_PROFILE_SQL = """WITH f AS (SELECT DISTINCT * FROM car_features), n AS (SELECT count(*) AS n FROM f),
+c AS (
+  SELECT 'row_id' AS column_name, count_if(row_id IS NULL) AS n_null, 0 AS n_sentinel FROM f
+  UNION ALL SELECT 'cylinders', count_if(cylinders IS NULL), 0 FROM f
+  UNION ALL SELECT 'displacement', count_if(displacement IS NULL OR isnan(displacement)), 0 FROM f
+  UNION ALL SELECT 'horsepower', count_if(horsepower IS NULL), count_if(trim(horsepower) = '?') FROM f
+  UNION ALL SELECT 'weight', count_if(weight IS NULL), 0 FROM f
+  UNION ALL SELECT 'acceleration', count_if(acceleration IS NULL OR isnan(acceleration)), 0 FROM f
+  UNION ALL SELECT 'model_year', count_if(model_year IS NULL), 0 FROM f
+  UNION ALL SELECT 'origin', count_if(origin IS NULL), 0 FROM f
+  UNION ALL SELECT 'car_name', count_if(car_name IS NULL), count_if(trim(car_name) = '?') FROM f
+  UNION ALL SELECT 'split', count_if(split IS NULL), count_if(trim(split) = '?') FROM f
+  UNION ALL SELECT 'loaded_at', count_if(loaded_at IS NULL), 0 FROM f)
+SELECT column_name, n, n_null, n_sentinel::BIGINT AS n_sentinel, (n_null + n_sentinel) / n AS fraction_missing FROM c, n"""
