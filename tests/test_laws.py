@@ -246,3 +246,22 @@ def test_no_row_at_a_time_python_in_core_plans(spark, small_dir):
     for job in (scored.prepare_scored_table, scored.regression_residuals, metrics.roc_curve):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_mixed_neighbours_match_brute_force(spark):
+    from errorscope.plans.neighbours import mixed_neighbours
+
+    rng = np.random.default_rng(4)
+    n = 120
+    num = rng.normal(0, 1, (n, 2))
+    cat = np.column_stack([rng.integers(0, 3, n), rng.integers(0, 2, n)])
+    rows = [(i, float(num[i, 0]), float(num[i, 1]), int(cat[i, 0]), int(cat[i, 1])) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c1 int, c2 int")
+    penalty = 0.7
+    got = mixed_neighbours(df.withColumnRenamed("id", "qid"), df.withColumnRenamed("id", "pid"), ["a", "b"],
+                           ["c1", "c2"], 5, penalty).toPandas()
+    for i in range(n):
+        d = [(math.sqrt(((num[i] - num[j]) ** 2).sum() + (cat[i] != cat[j]).sum() * penalty ** 2), j)
+             for j in range(n) if j != i]
+        expect = [j for _, j in sorted(d)[:5]]
+        assert got[got.qid == i].sort_values("nn_rank").pid.tolist() == expect
