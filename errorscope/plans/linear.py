@@ -166,3 +166,10 @@ SCORE_MODELS_SQL = f"""{_TERMS_SQL}
 SELECT model_name, count(*) AS n, avg(CASE WHEN y <> 0 THEN abs(y - prediction) / abs(y) END) AS mape,
        avg(abs(y - prediction)) AS mae
 FROM preds JOIN model_registry USING (model_name) WHERE task = 'regression' AND split = 'test' GROUP BY model_name"""
+
+ATTRIBUTION_DEPENDENCE_SQL = f"""{_ATTR_SQL},
+imp AS (SELECT model_name, term,
+               row_number() OVER (PARTITION BY model_name ORDER BY avg(abs(contribution)) DESC, term) AS rank
+        FROM attr GROUP BY model_name, term)
+SELECT a.model_name, a.term, a.row_id, imp.rank::INTEGER AS rank, a.value, a.contribution
+FROM attr a JOIN imp USING (model_name, term) WHERE imp.rank <= 3"""
