@@ -173,3 +173,25 @@ imp AS (SELECT model_name, term,
         FROM attr GROUP BY model_name, term)
 SELECT a.model_name, a.term, a.row_id, imp.rank::INTEGER AS rank, a.value, a.contribution
 FROM attr a JOIN imp USING (model_name, term) WHERE imp.rank <= 3"""
+
+ATTRIBUTION_SUMMARY_SQL = f"""{_ATTR_SQL},
+imp AS (SELECT model_name, term,
+               row_number() OVER (PARTITION BY model_name ORDER BY avg(abs(contribution)) DESC, term) AS rank
+        FROM attr GROUP BY model_name, term)
+SELECT a.model_name, a.term, any_value(imp.rank)::INTEGER AS rank, count(*) AS n,
+       min(a.contribution) AS min_contribution, quantile_cont(a.contribution, 0.25) AS q1,
+       quantile_cont(a.contribution, 0.5) AS median, quantile_cont(a.contribution, 0.75) AS q3,
+       max(a.contribution) AS max_contribution,
+       CASE WHEN var_pop(a.value) > 0 AND var_pop(a.contribution) > 0
+            THEN covar_pop(a.value, a.contribution) / sqrt(var_pop(a.value) * var_pop(a.contribution)) END
+         AS corr_value_contribution
+FROM attr a JOIN imp USING (model_name, term) WHERE imp.rank <= 10 GROUP BY a.model_name, a.term"""
+
+TOP_SOURCE_FEATURES_SQL = f"""{_ATTR_SQL},
+imp AS (SELECT model_name, term,
+               row_number() OVER (PARTITION BY model_name ORDER BY avg(abs(contribution)) DESC, term) AS rank
+        FROM attr GROUP BY model_name, term),
+src AS (SELECT model_name, split_part(term, '=', 1) AS source_column, min(rank) AS first_rank,
+               arg_min(term, rank) AS top_term FROM imp GROUP BY ALL)
+SELECT model_name, source_column, first_rank::INTEGER AS first_rank, top_term,
+       (row_number() OVER (PARTITION BY model_name ORDER BY first_rank))::INTEGER AS source_rank FROM src"""
