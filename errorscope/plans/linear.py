@@ -195,3 +195,13 @@ src AS (SELECT model_name, split_part(term, '=', 1) AS source_column, min(rank)
                arg_min(term, rank) AS top_term FROM imp GROUP BY ALL)
 SELECT model_name, source_column, first_rank::INTEGER AS first_rank, top_term,
        (row_number() OVER (PARTITION BY model_name ORDER BY first_rank))::INTEGER AS source_rank FROM src"""
+
+EXPLAIN_ROWS_LINEAR_SQL = f"""{_ATTR_SQL},
+worst AS (SELECT row_id FROM scored ORDER BY abs_res DESC, row_id LIMIT 20),
+a AS (SELECT attr.* FROM attr JOIN worst USING (row_id) WHERE model_name = '{EXPLAINED_MODEL}'),
+s AS (SELECT row_id, row_number() OVER (PARTITION BY row_id ORDER BY abs(contribution) DESC, term) AS step,
+             term, value, contribution, base_value FROM a),
+c AS (SELECT *, sum(contribution) OVER (PARTITION BY row_id ORDER BY step
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM s)
+SELECT row_id, step::INTEGER AS step, term, value, contribution, base_value + cum - contribution AS start,
+       base_value + cum AS "end" FROM c"""
