@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -27,13 +28,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder that the cluster names in `spark.checkpoint.dir`.
 
-    A session without one (a test, a notebook) gets a fresh folder of its own;
-    a cluster's own setting is never replaced.
+    A local session without one (a test, a notebook) gets a fresh folder of its
+    own. On a cluster that setting is required: executors on other machines
+    could not read a folder of the driver's machine.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        master = spark.sparkContext.master
+        if not re.match(r"local($|\[)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         current = tempfile.mkdtemp(prefix="errorscope-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
