@@ -55,3 +55,16 @@ def with_group_totals(rows: DataFrame, keys: list[str], spread_by: str, partials
     whole = parts.groupBy(*keys).agg(*totals, F.collect_list("_salt").alias("_salts"))
     back = whole.withColumn("_salt", F.explode("_salts")).drop("_salts")
     return salted.join(back, [*keys, "_salt"]).drop("_salt")
+
+
+def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str, spread_by: str) -> DataFrame:
+    """Adds the columns of `table`, whose keys are unique, to the rows with that key; null where there is none.
+
+    Many rows may have one key: the table is first joined to the distinct keys
+    and sub-keys, at most `SALTS` for each key, and then to the rows by both.
+    """
+    salted = rows.withColumn("_salt", salt(spread_by))
+    spots = salted.select(F.col(key).alias("_key"), F.col("_salt").alias("_spot")).distinct()
+    spots = spots.join(table, spots["_key"] == table[table_key]).drop(table_key)
+    both = (salted[key] == spots["_key"]) & (salted["_salt"] == spots["_spot"])
+    return salted.join(spots, both, "left").drop("_salt", "_spot", "_key")
