@@ -203,10 +203,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
     found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
                         F.array().cast(added["spans"].dataType).alias("spans"),
                         F.array().cast("array<string>").alias("items"))
-    schema = StructType([found.schema["doc_id"], found.schema["text"], *added])
+    result = StructType([found.schema["doc_id"], *added])
+    with_text = StructType([*result, found.schema["text"]])
     types = [pa.int64(), pa.list_(pa.struct([("first", pa.int64()), ("past", pa.int64())])), pa.list_(pa.string())]
 
-    def search(shared):
+    def search(shared, names: list[str]):
         def finish(batch: pa.RecordBatch, texts: list[np.ndarray]) -> pa.RecordBatch:
             windows = shared.value
             spans, items = batch.column("spans").to_pylist(), batch.column("items").to_pylist()
@@ -215,7 +216,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
                 items[row] = sorted({*items[row], *ids})
             spans = [[s if isinstance(s, dict) else {"first": s[0], "past": s[1]} for s in x] for x in spans]
             columns = [pa.array(x, t) for x, t in zip(([len(t) for t in texts], spans, items), types, strict=True)]
-            return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), *columns], schema.names)
+            done = dict(zip(with_text.names, [batch.column("doc_id"), *columns, batch.column("text")], strict=True))
+            return pa.RecordBatch.from_arrays([done[name] for name in names], names)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number = shared.value.numbers.__getitem__
@@ -230,9 +232,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
                         texts, start, n = [], end, 0
         return run
 
-    for windows in item_blocks(benchmark, width):
-        found = found.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(windows)), schema)
-    return found.drop("text")
+    blocks = item_blocks(benchmark, width)
+    windows = next(blocks)
+    while windows:
+        following = next(blocks, None)
+        schema = with_text if following else result  # another pass needs the texts again
+        found = found.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(windows), schema.names), schema)
+        windows = following
+    return found
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:

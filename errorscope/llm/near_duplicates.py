@@ -2,13 +2,12 @@
 similarity of 0.8 or more, joined into groups.
 
 Documents with equal sets are represented by one of them. Representatives are
-partitioned into neighbourhoods by min-hashes: two sets of similarity s share
-any one min-hash with probability s. In a neighbourhood the documents form
-groups of similar ones, and a matrix of groups and tokens holds each group's
-union of tokens. The overlap of a document with that union bounds its overlap
-with every member, so only groups that reach the required overlap are opened and
-compared exactly. A neighbourhood returns links that span its components, never
-all similar pairs.
+partitioned into families of roughly similar documents by small sketches. Within
+a family the documents form groups, and a matrix of groups and tokens holds each
+group's union of tokens. The overlap of a document with that union bounds its
+overlap with every member, so only groups that reach the required overlap are
+opened and compared exactly. A family returns links that span its components,
+never all similar pairs.
 """
 
 from __future__ import annotations
@@ -29,10 +28,18 @@ from errorscope.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
-#: A pair of the least similarity is missed with probability 0.2 ** MIN_HASHES, about one in ten million.
-MIN_HASHES = 10
+#: Two sets of similarity s share any one min-hash with probability s. Who shares
+#: fewer than `SHARED_HASHES` with others is similar to none; a pair of the least
+#: similarity fails this with probability 2e-7.
+MIN_HASHES = 16
+SHARED_HASHES = 4
 
-#: Documents of a neighbourhood are compared in tiles of two parts of about this size.
+#: A signature has one byte of the least token in each of so many ranges of hashes.
+#: Documents of one family agree in half of them; similar ones in about 80 percent.
+SIGNATURE_BYTES = 64
+FAMILY_PERCENT = 50
+
+#: Documents of a large group are compared in tiles of two parts of about this size.
 PART_DOCS = 512
 
 #: Tokens per block of the matrices.
@@ -43,6 +50,7 @@ REMEMBERED = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
+_RANGES = np.arange(SIGNATURE_BYTES, dtype=np.uint64) * np.uint64(2**64 // SIGNATURE_BYTES)
 _SEEDS = np.arange(1, MIN_HASHES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
 
 
@@ -75,26 +83,62 @@ def shingles(text: bytes | None, hashes: WordHashes) -> np.ndarray:
     return np.unique(mix(total))
 
 
+def signature(tokens: np.ndarray) -> bytes:
+    """The lowest byte of the least token in each range of hashes, from 1 on; 0 for an empty range."""
+    first = np.searchsorted(tokens, _RANGES)
+    filled = first < np.append(first[1:], len(tokens))
+    out = np.zeros(SIGNATURE_BYTES, np.uint8)
+    out[filled] = tokens[first[filled]] % np.uint64(255) + np.uint64(1)
+    return out.tobytes()
+
+
 def shingle_sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, digest, min_hashes): size, 128-bit digest and min-hashes of each document's set."""
+    """(doc_id, n_shingles, digest, min_hashes, signature) of each document's set; the digest has 128 bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, digests, minima = [], [], []
+            sizes, digests, minima, signatures = [], [], [], []
             for text in batch.column("text").cast(pa.binary()):
                 tokens = shingles(text.as_py(), hashes)
                 sizes.append(len(tokens))
                 digests.append(xxh3_128_digest(tokens))
                 minima.append([int(mix(tokens ^ seed).min().view(np.int64)) for seed in _SEEDS] if len(tokens) else [])
+                signatures.append(signature(tokens))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(minima, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "min_hashes"])
+                 pa.array(minima, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "min_hashes", "signature"])
 
     texts = docs.select("doc_id", "text")
     return texts.mapInArrow(run, StructType([
         texts.schema["doc_id"], StructField("n_shingles", LongType()), StructField("digest", BinaryType()),
-        StructField("min_hashes", ArrayType(LongType()))]))
+        StructField("min_hashes", ArrayType(LongType())), StructField("signature", BinaryType())]))
+
+
+def component_links(similar: np.ndarray) -> list[tuple[int, int]]:
+    """Links (first member, member) of the components of a symmetric matrix."""
+    links, rest = [], np.ones(len(similar), bool)
+    for i in range(len(similar)):
+        if rest[i]:
+            reached = front = np.arange(len(similar)) == i
+            while front.any():
+                front = similar[front].any(axis=0) & ~reached
+                reached = reached | front
+            rest &= ~reached
+            links += [(i, int(j)) for j in np.flatnonzero(reached) if j != i]
+    return links
+
+
+def family_links(signatures: list[bytes]) -> list[tuple[int, int]]:
+    """Links that join documents whose signatures agree well enough."""
+    columns = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, SIGNATURE_BYTES).T
+    equal, filled = np.zeros((2, len(signatures), len(signatures)), np.uint8)
+    for c in columns:
+        either = (c[:, None] | c[None, :]) > 0
+        filled += either
+        equal += either & (c[:, None] == c[None, :])
+    return component_links(equal * 100.0 >= filled * float(FAMILY_PERCENT))
 
 
 def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -139,61 +183,78 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
                 common[asking, a:b] += block[asking] @ block[a:b].T
     similar = 100 * common >= SIMILARITY_PERCENT * (n[:, None] + n[None, :] - common)
     similar |= similar.T
-    links, rest = [], np.ones(len(members), bool)
-    for i in range(len(members)):
-        if rest[i]:
-            reached = front = np.arange(len(members)) == i
-            while front.any():
-                front = similar[front].any(axis=0) & ~reached
-                reached = reached | front
-            rest &= ~reached
-            links += [(int(members[i]), int(members[j])) for j in np.flatnonzero(reached) if j != i]
-    return links
-
+    return [(int(members[i]), int(members[j])) for i, j in component_links(similar)]
 
-def neighbourhood_tiles(sketches: DataFrame) -> DataFrame:
-    """(tile, doc_id): which documents are compared with each other.
 
-    A neighbourhood holds the documents with one min-hash; equal neighbourhoods
-    count once. Large ones are cut into parts, and every two parts make a tile.
-    """
-    rows = sketches.select("doc_id", F.posexplode("min_hashes").alias("no", "value"))
-    members = with_group_totals(
-        rows, ["no", "value"], "doc_id", [F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("ids")],
-        [F.sum("n").alias("n"), F.bit_xor("ids").alias("ids")]).where("n > 1")
-    once = members.groupBy("doc_id", "n", "ids").agg(F.min(F.struct("no", "value")).alias("key"))
-    parts = F.ceil(F.col("n") / PART_DOCS).cast("int")
+def in_tiles(members: DataFrame) -> DataFrame:
+    """Adds `tile` to rows with doc_id, group and n, the group's size: rows of one tile are
+    compared with each other. Large groups are cut into parts, and every two parts make a tile."""
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    return (once.withColumn("parts", parts).withColumn("part", part)
-            .withColumn("other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0)))
-                                           .otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part")))))
-            .select(F.xxhash64("key.no", "key.value", F.least("part", "other"), F.greatest("part", "other")).alias("tile"), "doc_id"))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))
+    return (members.withColumn("parts", F.ceil(F.col("n") / PART_DOCS).cast("int")).withColumn("part", part)
+            .withColumn("other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(others)))
+            .withColumn("tile", F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")))
+            .drop("group", "n", "parts", "part", "other"))
 
 
-def similar_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links (a, b) that join all similar documents among those of `sketches`."""
-    texts = neighbourhood_tiles(sketches).join(docs.select("doc_id", "text"), "doc_id")
+def links_within_tiles(rows: DataFrame, column: str, read, find) -> DataFrame:
+    """Links (a, b) between doc_ids that `find` sees among the values of each tile.
+    `read` makes a function that prepares a value, once for each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        tile, ids, sets = None, [], []
+        prepare, tile, ids, values = read(), None, [], []
 
         def links() -> pa.RecordBatch:
-            found = spanning_links(sets) if len(sets) > 1 else []
+            found = find(values) if len(values) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([ids[x] for x, _ in found], pa.int64()),
                                                pa.array([ids[y] for _, y in found], pa.int64())], ["a", "b"])
 
         for batch in batches:
-            for t, doc, text in zip(batch.column("tile").to_pylist(), batch.column("doc_id").to_pylist(),
-                                    batch.column("text").cast(pa.binary()), strict=True):
+            for t, doc, value in zip(batch.column("tile").to_pylist(), batch.column("doc_id").to_pylist(),
+                                     batch.column(column).cast(pa.binary()), strict=True):
                 if t != tile:
-                    yield links()
-                    tile, ids, sets = t, [], []
+                    if len(ids) > 1:
+                        yield links()
+                    tile, ids, values = t, [], []
                 ids.append(doc)
-                sets.append(shingles(text.as_py(), hashes))
+                values.append(prepare(value.as_py()))
         yield links()
 
-    return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
+    return rows.select("tile", "doc_id", column).repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
+
+
+def families(sketches: DataFrame) -> DataFrame:
+    """(id, component) of the documents that are roughly similar to others.
+
+    Documents with one min-hash in common are compared by signature. Many may
+    share a passage and nothing else: they have few min-hashes in common with
+    anybody and leave first. Equal neighbourhoods count once.
+    """
+    def shared(rows: DataFrame) -> DataFrame:
+        return with_group_totals(
+            rows, ["no", "value"], "doc_id", [F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("ids")],
+            [F.sum("n").alias("n"), F.bit_xor("ids").alias("ids")]).where("n > 1")
+
+    rows = shared(sketches.select("doc_id", F.posexplode("min_hashes").alias("no", "value")))
+    able = (rows.groupBy("doc_id").agg(F.collect_list(F.struct("no", "value")).alias("hashes"))
+            .where(F.size("hashes") >= SHARED_HASHES).select("doc_id", F.inline("hashes")))
+    once = (shared(cut_lineage(able)).groupBy("doc_id", "n", "ids").agg(F.min(F.struct("no", "value")).alias("key"))
+            .select("doc_id", "n", F.xxhash64("key.no", "key.value").alias("group")))
+    near = in_tiles(once).join(sketches.select("doc_id", "signature"), "doc_id")
+    return connected_components(links_within_tiles(near, "signature", lambda: lambda value: value, family_links))
+
+
+def similar_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar documents among those of `sketches`."""
+    members = with_group_totals(families(sketches).select(F.col("id").alias("doc_id"), F.col("component").alias("group")),
+                                ["group"], "doc_id", [F.count("*").alias("n")], [F.sum("n").alias("n")])
+    texts = in_tiles(members).join(docs.select("doc_id", "text"), "doc_id")
+
+    def read():
+        hashes = WordHashes()
+        return lambda text: shingles(text, hashes)
+
+    return links_within_tiles(texts, "text", read, spanning_links)
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
