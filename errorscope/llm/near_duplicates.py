@@ -199,7 +199,8 @@ def in_tiles(members: DataFrame) -> DataFrame:
 
 def links_within_tiles(rows: DataFrame, column: str, read, find) -> DataFrame:
     """Links (a, b) between doc_ids that `find` sees among the values of each tile.
-    `read` makes a function that prepares a value, once for each task."""
+    `read` makes a function that prepares a value, once for each task. Values come by doc_id,
+    so tiles that share documents mostly link them to the same one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepare, tile, ids, values = read(), None, [], []
@@ -220,7 +221,7 @@ def links_within_tiles(rows: DataFrame, column: str, read, find) -> DataFrame:
                 values.append(prepare(value.as_py()))
         yield links()
 
-    return rows.select("tile", "doc_id", column).repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
+    return rows.select("tile", "doc_id", column).repartition("tile").sortWithinPartitions("tile", "doc_id").mapInArrow(run, "a long, b long")
 
 
 def families(sketches: DataFrame) -> DataFrame:
