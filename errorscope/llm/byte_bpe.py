@@ -113,6 +113,12 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
+@lru_cache(maxsize=1)
+def pretokens_of(lines: bytes) -> Pretokens:
+    """The pre-tokens that this worker has met under a rank file, in this task or before."""
+    return Pretokens(read_ranks(lines))
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
@@ -137,7 +143,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
                               .replace(r"\S", r"\P{White_Space}")).findall
-        ids_of = Pretokens(read_ranks(shared.value)).__getitem__
+        ids_of = pretokens_of(shared.value).__getitem__
         for part in _slices(batches):
             ids = [b"".join(map(ids_of, split(text or ""))) for text in part.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]) // 4
