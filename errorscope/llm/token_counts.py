@@ -13,6 +13,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,24 +47,36 @@ def pretokens(text: str) -> list[str]:
     return text.split(" ")
 
 
-class Lengths(dict):
-    """Number of tokens by pre-token: the shared table, and what this worker met besides."""
+class Remembered(dict):
+    """Number of tokens by pre-token, encoded when first met."""
 
-    def __init__(self, model: bytes, frequent: dict[str, int]):
-        super().__init__(frequent)
-        self.frequent = frequent
+    def __init__(self, model: bytes):
         self.encode = SentencePieceProcessor(model_proto=model).encode
 
     def __missing__(self, piece: str) -> int:
-        if len(self) >= REMEMBERED + len(self.frequent):
+        if len(self) >= REMEMBERED:
             self.clear()
-            self.update(self.frequent)
         # An empty pre-token is a single space, which the library drops unless a word precedes it.
         n = len(self.encode(piece)) if piece else len(self.encode("a ")) - len(self.encode("a"))
         self[piece] = n
         return n
 
 
+@lru_cache(maxsize=1)
+def remembered(model: bytes) -> Remembered:
+    """What this worker has encoded under a model, in this task or before."""
+    return Remembered(model)
+
+
+class Frequent(dict):
+    """The shared table; other pre-tokens come from the worker's memory."""
+
+    rest: Remembered
+
+    def __missing__(self, piece: str) -> int:
+        return self.rest[piece]
+
+
 def frequent_pretokens(docs: DataFrame, n: int = FREQUENT) -> list[str]:
     """About the `n` most frequent pre-tokens of all texts; what is missed only costs time."""
 
@@ -94,11 +107,14 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     pieces = SentencePieceProcessor(model_proto=model)
     if any("▁" in pieces.id_to_piece(i).lstrip("▁") for i in range(pieces.get_piece_size())):
         raise ValueError("the model has pieces that join words, so words can't be counted one by one")
-    lengths = Lengths(model, {})
+    lengths = remembered(model)
     shared = docs.sparkSession.sparkContext.broadcast((model, {p: lengths[p] for p in frequent_pretokens(docs)}))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length = Lengths(*shared.value).__getitem__
+        model, table = shared.value
+        lengths = Frequent(table)
+        lengths.rest = remembered(model)
+        length = lengths.__getitem__
         for batch in batches:
             n = [sum(map(length, pretokens(text.as_py() or ""))) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), batch.column("n_bytes")],
