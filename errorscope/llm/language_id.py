@@ -67,7 +67,7 @@ class ContextTrees:
         self.bits: list[np.ndarray] = []
         self.contexts: list[np.ndarray] = []  # by length: sorted contexts
         self.escapes: list[np.ndarray] = []
-        for k in range(ORDER + 1):
+        for k in range(ORDER + 1 if samples else 0):
             grams = {lang: np.unique(windows(d, k + 1)[d > 0], return_counts=True) for lang, d in data.items()}
             known = np.unique(np.concatenate([g for g, _ in grams.values()]))
             contexts = np.unique(known >> 8)
