@@ -39,8 +39,10 @@ SHARED_HASHES = 4
 SIGNATURE_BYTES = 64
 FAMILY_PERCENT = 50
 
-#: Documents of a large group are compared in tiles of two parts of about this size.
+#: Documents of a large group are compared in tiles of two parts of about this
+#: size. Signatures are far smaller than texts, so their parts hold more.
 PART_DOCS = 512
+PART_SIGNATURES = 1024
 
 #: Tokens per block of the matrices.
 BLOCK_TOKENS = 8192
@@ -186,12 +188,12 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return [(int(members[i]), int(members[j])) for i, j in component_links(similar)]
 
 
-def in_tiles(members: DataFrame) -> DataFrame:
+def in_tiles(members: DataFrame, part_docs: int) -> DataFrame:
     """Adds `tile` to rows with doc_id, group and n, the group's size: rows of one tile are
     compared with each other. Large groups are cut into parts, and every two parts make a tile."""
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))
-    return (members.withColumn("parts", F.ceil(F.col("n") / PART_DOCS).cast("int")).withColumn("part", part)
+    return (members.withColumn("parts", F.ceil(F.col("n") / part_docs).cast("int")).withColumn("part", part)
             .withColumn("other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(others)))
             .withColumn("tile", F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")))
             .drop("group", "n", "parts", "part", "other"))
@@ -241,7 +243,7 @@ def families(sketches: DataFrame) -> DataFrame:
             .where(F.size("hashes") >= SHARED_HASHES).select("doc_id", F.inline("hashes")))
     once = (shared(cut_lineage(able)).groupBy("doc_id", "n", "ids").agg(F.min(F.struct("no", "value")).alias("key"))
             .select("doc_id", "n", F.xxhash64("key.no", "key.value").alias("group")))
-    near = in_tiles(once).join(sketches.select("doc_id", "signature"), "doc_id")
+    near = in_tiles(once, PART_SIGNATURES).join(sketches.select("doc_id", "signature"), "doc_id")
     return connected_components(links_within_tiles(near, "signature", lambda: lambda value: value, family_links))
 
 
@@ -249,7 +251,7 @@ def similar_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links (a, b) that join all similar documents among those of `sketches`."""
     members = with_group_totals(families(sketches).select(F.col("id").alias("doc_id"), F.col("component").alias("group")),
                                 ["group"], "doc_id", [F.count("*").alias("n")], [F.sum("n").alias("n")])
-    texts = in_tiles(members).join(docs.select("doc_id", "text"), "doc_id")
+    texts = in_tiles(members, PART_DOCS).join(docs.select("doc_id", "text"), "doc_id")
 
     def read():
         hashes = WordHashes()
