@@ -46,9 +46,10 @@ def upload_scored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     m = usable.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_usable"), F.avg(F.abs(res)).alias("mae"), F.avg(res * res).alias("_mse"),
         F.var_pop("mpg").alias("_v"), F.avg(F.when(F.col("mpg") != 0, F.abs(res / F.col("mpg")))).alias("mape"))
-    out = lines.join(parsed, "upload_id", "left").join(m, "upload_id", "left")
+    files = uploads.select("upload_id").distinct()
+    out = files.join(lines, "upload_id", "left").join(parsed, "upload_id", "left").join(m, "upload_id", "left")
     return out.select(
-        "upload_id", "n_lines", F.coalesce("n_parsed", F.lit(0)).alias("n_parsed"),
+        "upload_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_parsed", F.lit(0)).alias("n_parsed"),
         F.coalesce("n_usable", F.lit(0)).alias("n_usable"), "mae", F.sqrt("_mse").alias("rmse"),
         F.when(F.col("_v") > 0, 1 - F.col("_mse") / F.col("_v")).alias("r2"), "mape")
 

@@ -3,8 +3,7 @@ per row: (upload_id, line_no, line).
 
 Line 1 of each upload is its header and binds columns by name, in any order.
 Each data line is split and typed by expressions; the per-upload header is a
-small table (one row per file) joined by broadcast when its size allows, so a
-very large file is never funnelled through one task by the join.
+table of one row per file; adaptive execution picks the join by its size.
 """
 
 from __future__ import annotations
@@ -25,8 +24,8 @@ UPLOAD_COLUMNS = (
     ("model_pred", "model_pred", "double"),
 )
 SENTINELS = ("?",)
-# Headers are broadcast when there are at most this many uploads.
-BROADCAST_HEADERS = 1_000_000
+# Texts that count as numbers. A cast alone would also take "NaN" and "5d".
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _strip_cr(line: Column) -> Column:
@@ -35,10 +34,10 @@ def _strip_cr(line: Column) -> Column:
 
 def _number(text: Column, kind: str) -> Column:
     t = F.trim(text)
-    num = F.when((t == "") | t.isin(*SENTINELS), F.lit(None).cast("double")).otherwise(t.try_cast("double"))
+    num = F.when(t.rlike(NUMBER), t.try_cast("double"))
     if kind == "double":
         return num
-    return F.when(num == F.floor(num), num.cast(kind))
+    return F.when(num == F.floor(num), num.try_cast(kind))
 
 
 def split_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,11 +55,9 @@ def split_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parse_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(typed rows, quarantine, data lines with status) of the uploads."""
     headers, data = split_uploads(uploads)
-    n_headers = headers.count()
-    hdr = F.broadcast(headers) if n_headers <= BROADCAST_HEADERS else headers
-    joined = data.join(hdr, "upload_id", "left")
+    joined = data.join(headers, "upload_id", "left")
     key_text = F.trim(F.element_at("fields", 1))
-    good_key = key_text.rlike(r"^[+-]?[0-9]+$")
+    good_key = key_text.rlike(r"^[+-]?[0-9]+$") & key_text.try_cast("long").isNotNull()
     reason = (F.when(F.col("names").isNull(), "no header")
               .when(F.size("fields") != F.size("names"), "field count")
               .when(~good_key, "bad key"))
@@ -80,10 +77,10 @@ def parse_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def cell_problems(uploads: DataFrame) -> DataFrame:
     """Per upload: sentinel cells and non-numeric cells among good lines."""
     headers, data = split_uploads(uploads)
-    joined = data.join(F.broadcast(headers), "upload_id").filter(
+    joined = data.join(headers, "upload_id").filter(
         ~F.col("blank") & (F.size("fields") == F.size("names")))
     cells = joined.select("upload_id", F.posexplode("fields").alias("pos", "cell")).filter(F.col("pos") > 0)
     t = F.trim("cell")
     return cells.groupBy("upload_id").agg(
         F.count_if(t.isin(*SENTINELS)).alias("n_sentinel"),
-        F.count_if((t != "") & ~t.isin(*SENTINELS) & t.try_cast("double").isNull()).alias("n_non_numeric"))
+        F.count_if((t != "") & ~t.isin(*SENTINELS) & ~t.rlike(NUMBER)).alias("n_non_numeric"))
