@@ -110,18 +110,19 @@ def fit(passages: list[np.ndarray], labels: list[int]) -> PassageAttention:
     return model
 
 
-def fit_on_sample(labelled: DataFrame) -> PassageAttention | None:
-    """The model from a bounded sample of (doc_id, text, quality): for each class
-    the documents whose hashed ids fall under a threshold set by its row count.
-    None when no row is labelled."""
-    usable = labelled.where("quality IN (0, 1) AND doc_id IS NOT NULL")
+def fit_on_sample(docs: DataFrame, labels: DataFrame) -> PassageAttention | None:
+    """The model from a bounded sample of `labels` (doc_id, quality): for each class
+    the ids whose hashes fall under a threshold set by its row count. Only the
+    sample travels to the texts. None when no document is labelled."""
+    usable = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
     counts = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
     if not counts:
         return None
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.coalesce(*[F.when(F.col("quality") == q, TRAIN_DOCS / n) for q, n in counts.items()])
-    rows = usable.where(draw < share).select("quality", F.substring("text", 1, TRAIN_CHARS).alias("text")).collect()
-    return fit([encode_passages((r["text"] or "").encode()) for r in rows], [r["quality"] for r in rows])
+    chosen = F.broadcast(usable.where(draw < share))
+    rows = docs.join(chosen, "doc_id").select("quality", F.substring("text", 1, TRAIN_CHARS).alias("text")).collect()
+    return fit([encode_passages((r["text"] or "").encode()) for r in rows], [r["quality"] for r in rows]) if rows else None
 
 
 def score_quality(docs: DataFrame, model: PassageAttention | None) -> DataFrame:
@@ -152,5 +153,5 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document, learned from the labelled documents that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "quality")
-    scored = score_quality(docs, fit_on_sample(docs.join(labels, "doc_id")))
+    scored = score_quality(docs, fit_on_sample(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -59,7 +59,7 @@ def test_quality_gradients():
 
 
 def test_scores_without_labels(spark):
-    model = quality.fit_on_sample(documents(spark).limit(0).selectExpr("doc_id", "text", "1 AS quality"))
+    model = quality.fit_on_sample(documents(spark).select("doc_id", "text"), spark.createDataFrame([], "doc_id long, quality int"))
     assert {r["score"] for r in quality.score_quality(documents(spark), model).collect()} == {0.5}
 
 
