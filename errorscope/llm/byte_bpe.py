@@ -5,6 +5,7 @@ on its own: the adjacent pair of tokens with the lowest rank, the leftmost of
 equals, becomes one token until no pair has a rank. Pairs wait in a queue of
 buckets, one per rank, under a two-level bitmap of the ranks in use, so the next
 pair is found by two find-first-set steps whatever the length of the pre-token.
+Many pre-tokens go through one queue together, as their merges are independent.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from array import array
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -34,77 +34,98 @@ CACHED_PRETOKENS = 1_000_000
 #: Documents whose tokens are held at a time.
 ROWS_AT_A_TIME = 250
 
+#: New pre-tokens are merged together up to about this size.
+BYTES_AT_A_TIME = 1_000_000
 
-def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token."""
-    n, rank_of = len(piece), ranks.get
-    after, before = list(range(1, n + 2)), list(range(-1, n + 1))  # starts of the neighbouring tokens
-    pair_rank = [rank_of(piece[i:i + 2]) for i in range(n - 1)]  # of the token that starts here with the next one
-    pair_rank += [None, None]
-    waiting = list(enumerate(pair_rank))
-    groups, bits, buckets = 0, {}, {}
-    while True:
-        for i, r in waiting:
-            if r is None:
-                continue
+#: A byte that no UTF-8 text holds.
+SEPARATOR = b"\xff"
+
+
+def merge_all(pieces: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
+    """Token ids (as 32-bit integers) of each pre-token.
+
+    All pre-tokens share one queue. Between them stands `SEPARATOR`, which no
+    token of `ranks` holds, so none is merged with its neighbour.
+    """
+    text, rank_of = SEPARATOR + SEPARATOR.join(pieces) + SEPARATOR, ranks.get
+    after, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))  # starts of the neighbouring tokens
+    single = [rank_of(bytes([b]), 0) for b in range(256)]
+    ids = [single[b] for b in text]  # of the token that starts here; -1 inside a token
+    pair_rank = [rank_of(text[i:i + 2]) for i in range(len(text))]  # of the token that starts here with the next one
+    buckets, groups, bits = {}, 0, {}
+    for i, r in enumerate(pair_rank):
+        if r is not None:
             if r in buckets:
-                heappush(buckets[r], i)
+                buckets[r].append(i)
             else:
                 buckets[r] = [i]
-                group = r >> 8
-                if groups >> group & 1:
-                    bits[group] |= 1 << (r & 255)
-                else:
-                    bits[group] = 1 << (r & 255)
-                    groups |= 1 << group
-        if not groups:
-            break
+                bits[r >> 8] = bits.get(r >> 8, 0) | 1 << (r & 255)
+                groups |= 1 << (r >> 8)
+    while groups:
         group = (groups & -groups).bit_length() - 1
         used = bits[group]
-        r = group << 8 | (used & -used).bit_length() - 1
-        bucket = buckets[r]
-        i = heappop(bucket)
-        if not bucket:
-            del buckets[r]
-            bits[group] = used = used & (used - 1)
-            if not used:
-                groups &= groups - 1
-        waiting = ()
-        if pair_rank[i] != r:  # stale: one of its tokens has been merged since
-            continue
-        gone = after[i]
-        after[i] = end = after[gone]
-        before[end] = i
-        pair_rank[gone] = None
-        pair_rank[i] = new = rank_of(piece[i:after[end]]) if end < n else None
-        left = before[i]
-        if left >= 0:
-            pair_rank[left] = r = rank_of(piece[left:end])
-            waiting = (left, r), (i, new)
-        else:
-            waiting = ((i, new),)
-    out, i = [], 0
-    while i < n:
-        end = after[i]
-        out.append(ranks[piece[i:end]])
-        i = end
-    return out
+        rank = least = group << 8 | (used & -used).bit_length() - 1
+        places = buckets[rank]
+        places.sort(reverse=True)
+        while places and least == rank:  # a new pair of lower rank comes before the rest of the bucket
+            i = places.pop()
+            if pair_rank[i] != rank:  # stale: one of its tokens has been merged since
+                continue
+            gone, left = after[i], before[i]
+            after[i] = end = after[gone]
+            before[end] = i
+            ids[i], ids[gone], pair_rank[gone] = rank, -1, None
+            pair_rank[i] = right_rank = rank_of(text[i:after[end]])
+            pair_rank[left] = left_rank = rank_of(text[left:end])
+            for place, r in (i, right_rank), (left, left_rank):
+                if r is not None:
+                    if r in buckets:
+                        buckets[r].append(place)
+                    else:
+                        buckets[r] = [place]
+                        bits[r >> 8] = bits.get(r >> 8, 0) | 1 << (r & 255)
+                        groups |= 1 << (r >> 8)
+                        least = min(least, r)
+        if not places:
+            del buckets[rank]
+            bits[group] ^= 1 << (rank & 255)
+            if not bits[group]:
+                groups ^= 1 << group
+    found = np.array(ids, np.int32)
+    tokens_before = 4 * np.cumsum(found >= 0)
+    data = found[found >= 0].tobytes()
+    ends = np.cumsum([len(piece) + 1 for piece in pieces])  # each at the separator after its pre-token
+    starts = tokens_before[np.append(0, ends[:-1])]
+    return [data[a:b] for a, b in zip(starts.tolist(), (tokens_before[ends] - 4).tolist(), strict=True)]
 
 
 class Pretokens(dict):
-    """Token ids (as 32-bit integers) by pre-token, filled on demand."""
+    """Token ids (as 32-bit integers) by pre-token."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks = {token: rank for token, rank in ranks.items() if SEPARATOR not in token}
 
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        ids = array("i", merge_ranks(data, self.ranks) if whole is None else [whole]).tobytes()
-        if len(self) >= CACHED_PRETOKENS:
+    def learn(self, pieces: set[str]) -> None:
+        """Adds the pre-tokens that are new."""
+        new = pieces - self.keys()
+        if len(self) + len(new) > CACHED_PRETOKENS:
             self.clear()
-        self[piece] = ids
-        return ids
+            new = pieces
+        names, waiting, size = [], [], 0
+        for piece in new:
+            data = piece.encode()
+            whole = self.ranks.get(data)
+            if whole is not None:
+                self[piece] = array("i", [whole]).tobytes()
+                continue
+            names.append(piece)
+            waiting.append(data)
+            size += len(data)
+            if size >= BYTES_AT_A_TIME:
+                self.update(zip(names, merge_all(waiting, self.ranks), strict=True))
+                names, waiting, size = [], [], 0
+        if waiting:
+            self.update(zip(names, merge_all(waiting, self.ranks), strict=True))
 
 
 @lru_cache(maxsize=2)
@@ -143,9 +164,11 @@ def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
                               .replace(r"\S", r"\P{White_Space}")).findall
-        ids_of = pretokens_of(shared.value).__getitem__
+        known = pretokens_of(shared.value)
         for part in _slices(batches):
-            ids = [b"".join(map(ids_of, split(text or ""))) for text in part.column("text").to_pylist()]
+            pieces = [split(text or "") for text in part.column("text").to_pylist()]
+            known.learn(set().union(*pieces))
+            ids = [b"".join(map(known.__getitem__, p)) for p in pieces]
             ends = np.cumsum([0, *map(len, ids)]) // 4
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(ids), np.int32))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens], ["doc_id", "ids"])
