@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from errorscope.plans.context import CURRENT_LABELS_SQL, CURRENT_PREDICTIONS_SQL, AuditContext
-from errorscope.streaming.monitor import contributions, daily_from_sums, fresh_state_dir, run_error_monitor
+from errorscope.streaming.monitor import daily_from_sums, error_sums, fresh_state_dir, run_error_monitor
 
 
 def streaming_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily error figures per regression model, from the log read as a stream."""
-    ctx = AuditContext(spark, data_dir)
-    models = ctx.tables.model_names(task="regression")
-    state = fresh_state_dir(spark, "error-monitor")
-    return run_error_monitor(spark, data_dir, ctx.tables.targets, models, state, glob="prediction_log*.parquet")
+    """Daily error figures per regression model, from the log and the labels read as streams."""
+    models = AuditContext(spark, data_dir).tables.model_names(task="regression")
+    folder = data_dir.rstrip("/")  # patterns, as a table may be one file or a folder of them
+    return run_error_monitor(spark, f"{folder}/prediction_log*.parquet", f"{folder}/car_targets*.parquet", models,
+                             fresh_state_dir(spark, "error-monitor"))
 
 
 def daily_errors_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +22,8 @@ def daily_errors_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = AuditContext(spark, data_dir)
     models = ctx.tables.model_names(task="regression")
     cur = ctx.predictions(models, run_no=0, keep_received=True)
-    return daily_from_sums(contributions(cur, ctx.labels.select("row_id", "mpg"), 1.0))
-
-
+    pairs = cur.join(ctx.labels.select("row_id", "mpg"), "row_id").withColumn("sign", F.lit(1).cast("long"))
+    return daily_from_sums(error_sums(pairs))
 
 
 # Check in DuckDB SQL.

@@ -1,34 +1,30 @@
-"""Daily error figures per model, kept current while the prediction log
-streams in, including late rows and re-scores.
-
-The log is consumed with Structured Streaming. Each micro-batch (foreachBatch)
-does three idempotent writes keyed by its batch id, so a batch replayed after a
-restart overwrites its own output and nothing is counted twice:
-
-1. its distinct log rows, to `rows/batch=<id>` (partitioned by a row_id bucket);
-2. the per-(model, day) *change* in additive sums caused by the batch: for each
-   (model, run, row) it touches, the contribution of the new current prediction
-   minus that of the one it supersedes, looked up among earlier batches' rows;
-   written to `deltas/batch=<id>`.
-
-Each batch's rows are written before its deltas, and a batch only reads rows
-of earlier batches, so a replay recomputes the same deltas.
-
-The daily table is the sum of all deltas per (model, day), a small aggregate
-over small files. A superseded prediction therefore counts nowhere, and a late
-row updates the day it was scored on.
+"""Daily error figures per model, kept current while predictions and labels
+stream in, including late rows, re-scores and corrected labels.
+
+Both sources are read as one stream of events, keyed by row_id. The state of a
+row is its current label and each model's current prediction. An event that
+changes them gives back the pairs of prediction and label that counted until
+now (sign -1) and hands out those that count from now on (sign +1). A batch adds
+these to the sums per model and day that the batch before it left, so no batch
+reads earlier events again.
+
+All that a batch writes lies under its id: a batch replayed after a restart
+overwrites its own output, and nothing is counted twice.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from errorscope.functions.ranking import utc_date
-from errorscope.operators.labels import current_labels
 from errorscope.operators.predictions import nan_to_null
 from errorscope.session import checkpoint_dir
 
@@ -41,110 +37,123 @@ LOG_SCHEMA = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
     T.StructField("received_at", T.TimestampType()),
 ])
-KEY = ("model_name", "run_no", "row_id")
-BUCKETS = 64
+TARGETS_SCHEMA = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("mpg", T.DoubleType()),
+    T.StructField("high_emission", T.IntegerType()),
+    T.StructField("recorded_at", T.TimestampType()),
+])
 ONE_DAY_MICROS = 86_400_000_000
 SUMS = ("n", "abs_err", "sq_err", "rel_err", "n_nonzero", "n_over", "n_late")
 
-
-def _best(rows: DataFrame) -> DataFrame:
-    """Current row per key among `rows`: latest scored_at, then larger pred_id."""
-    payload = F.struct("pred_id", "prediction", "scored_at", "received_at")
-    return rows.groupBy(*KEY).agg(F.max_by(payload, F.struct("scored_at", "pred_id")).alias("c")).select(
-        *KEY, "c.*")
+# Stands for a missing time or id: it orders before every other.
+NEVER = -(2**63)
+# In the events, a label has this instead of a model's name.
+LABEL = ""
+PAIRS = "model_name string, prediction double, mpg double, scored long, received long, sign long"
 
 
-def contributions(current: DataFrame, labels: DataFrame, sign: float) -> DataFrame:
-    """Additive per-(model, day) sums of current predictions joined to labels."""
-    j = current.join(labels, "row_id").filter(F.col("prediction").isNotNull() & F.col("mpg").isNotNull())
+def error_sums(pairs: DataFrame) -> DataFrame:
+    """Additive sums per (model, day) of pairs of prediction and mpg, each counted `sign` times."""
+    sign = F.col("sign")
     err = F.col("mpg") - F.col("prediction")
-    nz = F.col("mpg") != 0
-    rel = F.when(nz, F.abs(err / F.col("mpg")))
+    nonzero = F.col("mpg") != 0
+    rel = F.when(nonzero, F.abs(err / F.col("mpg")))
     late = (F.unix_micros("received_at") - F.unix_micros("scored_at")) > ONE_DAY_MICROS
-    return j.groupBy("model_name", utc_date(F.col("scored_at")).alias("day")).agg(
-        (F.count(F.lit(1)) * sign).alias("n"), (F.sum(F.abs(err)) * sign).alias("abs_err"),
-        (F.sum(err * err) * sign).alias("sq_err"), (F.coalesce(F.sum(rel), F.lit(0.0)) * sign).alias("rel_err"),
-        (F.count_if(nz) * sign).alias("n_nonzero"), (F.count_if(rel > 0.2) * sign).alias("n_over"),
-        (F.count_if(late) * sign).alias("n_late"))
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, sign).otherwise(0))
+
+    both = pairs.filter(F.col("prediction").isNotNull() & F.col("mpg").isNotNull())
+    return both.groupBy("model_name", utc_date(F.col("scored_at")).alias("day")).agg(
+        F.sum(sign).alias("n"), F.sum(sign * F.abs(err)).alias("abs_err"), F.sum(sign * err * err).alias("sq_err"),
+        F.coalesce(F.sum(sign * rel), F.lit(0.0)).alias("rel_err"), count(nonzero).alias("n_nonzero"),
+        count(rel > 0.2).alias("n_over"), count(late).alias("n_late"))
 
 
 def daily_from_sums(sums: DataFrame) -> DataFrame:
-    agg = sums.groupBy("model_name", "day").agg(*[F.sum(c).alias(c) for c in SUMS])
-    agg = agg.filter(F.col("n") > 0.5)
-    return agg.select(
-        "model_name", "day", F.round("n").cast("long").alias("n"), (F.col("abs_err") / F.col("n")).alias("mae"),
+    """The daily table: mean errors per (model, day) that has any pair."""
+    return sums.filter(F.col("n") > 0).select(
+        "model_name", "day", "n", (F.col("abs_err") / F.col("n")).alias("mae"),
         F.sqrt(F.greatest(F.col("sq_err"), F.lit(0.0)) / F.col("n")).alias("rmse"),
-        F.when(F.col("n_nonzero") > 0.5, F.col("rel_err") / F.col("n_nonzero")).alias("mape"),
-        F.when(F.col("n_nonzero") > 0.5, F.col("n_over") / F.col("n_nonzero")).alias("share_over_20"),
-        F.round("n_late").cast("long").alias("n_late"))
-
-
-class ErrorMonitor:
-    """State folder layout: rows/ and deltas/ partitioned by batch id."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, labels: DataFrame, models: list[str]):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.labels = labels.select("row_id", "mpg")
-        self.models = models
-
-    def _stored_rows(self, before_batch: int) -> DataFrame | None:
-        path = f"{self.state_dir}/rows"
-        try:
-            rows = self.spark.read.parquet(path)
-        except Exception:
-            return None
-        return rows.filter(F.col("batch") < before_batch)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.filter(F.col("model_name").isin(self.models) & (F.col("run_no") == 0))
-                .select("pred_id", *KEY[:2], "row_id", nan_to_null(F.col("prediction")).alias("prediction"),
-                        "scored_at", "received_at").distinct()
-                .withColumn("bucket", F.pmod(F.xxhash64("row_id"), F.lit(BUCKETS)).cast("int")))
-        rows = rows.cache()
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.state_dir}/rows/batch={batch_id}")
-        earlier = self._stored_rows(batch_id)
-        touched = rows.select(*KEY, "bucket").distinct()
-        new_best = _best(rows.drop("bucket"))
-        if earlier is not None:
-            old_rows = earlier.join(touched, [*KEY, "bucket"], "left_semi").drop("batch", "bucket")
-            old_best = _best(old_rows)
-            merged = _best(old_rows.unionByName(rows.drop("bucket")))
-            changed_old = old_best.join(merged.select(*KEY, F.col("pred_id").alias("_new")), list(KEY)).filter(
-                F.col("pred_id") != F.col("_new")).drop("_new")
-            changed_new = merged.join(old_best.select(*KEY, F.col("pred_id").alias("_old")), list(KEY), "left").filter(
-                F.col("_old").isNull() | (F.col("pred_id") != F.col("_old"))).drop("_old")
-        else:
-            changed_old = None
-            changed_new = new_best
-        delta = contributions(changed_new, self.labels, 1.0)
-        if changed_old is not None:
-            delta = delta.unionByName(contributions(changed_old, self.labels, -1.0))
-        delta.write.mode("overwrite").parquet(f"{self.state_dir}/deltas/batch={batch_id}")
-        rows.unpersist()
-
-    def daily(self) -> DataFrame:
-        return daily_from_sums(self.spark.read.parquet(f"{self.state_dir}/deltas").drop("batch"))
-
-
-def run_error_monitor(spark: SparkSession, log_source: str, targets: DataFrame, models: list[str],
-                      state_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consumes every file of the prediction log at `log_source` (a folder)
-    with an available-now trigger and returns the daily table. Restarting
-    with the same `state_dir` resumes from the stream checkpoint inside it."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(log_source)
-    labels = current_labels(targets)
-    monitor = ErrorMonitor(spark, state_dir, labels, models)
-    query = (stream.writeStream.foreachBatch(monitor.process)
-             .option("checkpointLocation", f"{state_dir}/stream_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return monitor.daily()
+        F.when(F.col("n_nonzero") > 0, F.col("rel_err") / F.col("n_nonzero")).alias("mape"),
+        F.when(F.col("n_nonzero") > 0, F.col("n_over") / F.col("n_nonzero")).alias("share_over_20"), "n_late")
+
+
+def changed_pairs(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Applies the events of one row_id to its state, whatever their order."""
+    label, current = json.loads(state.get[0]) if state.exists else ([NEVER, False, 0.0], {})
+    old_label, old = label, dict(current)
+    for events in batches:
+        columns = events[["model_name", "at", "pred_id", "value", "received"]]
+        for model, at, pred_id, value, received in columns.itertuples(index=False, name=None):
+            known = not pd.isna(value)
+            if model == LABEL:
+                label = max(label, [int(at), known, float(value) if known else 0.0])
+            elif model not in current or [at, pred_id] > current[model][:2]:
+                current[model] = [int(at), int(pred_id), float(value) if known else None, int(received)]
+    state.update((json.dumps([label, current]),))
+    rows = []
+    for model, new in current.items():
+        before = old.get(model)
+        if before != new or old_label != label:
+            for sign, (_, has_label, mpg), pair in (-1, old_label, before), (1, label, new):
+                if pair and has_label and pair[2] is not None:
+                    rows.append((model, pair[2], mpg, pair[0], pair[3], sign))
+    yield pd.DataFrame(rows, columns=["model_name", "prediction", "mpg", "scored", "received", "sign"])
+
+
+def _micros(name: str) -> Column:
+    return F.coalesce(F.unix_micros(name), F.lit(NEVER))
+
+
+def _time(name: str) -> Column:
+    return F.timestamp_micros(F.nullif(F.col(name), F.lit(NEVER)))
+
+
+def _events(log: DataFrame, labels: DataFrame, models: list[str]) -> DataFrame:
+    scores = log.filter(F.col("model_name").isin(models) & (F.col("run_no") == 0)).select(
+        "row_id", "model_name", _micros("scored_at").alias("at"), F.coalesce("pred_id", F.lit(NEVER)).alias("pred_id"),
+        nan_to_null(F.col("prediction")).alias("value"), _micros("received_at").alias("received"))
+    truths = labels.select(
+        "row_id", F.lit(LABEL).alias("model_name"), _micros("recorded_at").alias("at"), F.lit(NEVER).alias("pred_id"),
+        F.col("mpg").alias("value"), F.lit(NEVER).alias("received"))
+    return scores.unionByName(truths).filter(F.col("row_id").isNotNull())
+
+
+def run_error_monitor(spark: SparkSession, log_source: str, label_source: str, models: list[str], state_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consumes all new files of the prediction log and of the labels, and
+    returns the daily table, which each batch also writes to `daily/batch=<id>`.
+
+    The sources are folders or path patterns of Parquet files. Another call with
+    the same `state_dir` goes on from the stream checkpoint inside it.
+    """
+    def read(source: str, schema: T.StructType) -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(source)
+
+    def add(pairs: DataFrame, batch_id: int) -> None:
+        session = pairs.sparkSession
+        sums = error_sums(pairs.select("model_name", "prediction", "mpg", _time("scored").alias("scored_at"),
+                                       _time("received").alias("received_at"), "sign"))
+        if batch_id:
+            earlier = session.read.parquet(f"{state_dir}/sums/batch={batch_id - 1}")
+            sums = sums.unionByName(earlier).groupBy("model_name", "day").agg(*[F.sum(c).alias(c) for c in SUMS])
+        sums.write.mode("overwrite").parquet(f"{state_dir}/sums/batch={batch_id}")
+        daily = daily_from_sums(session.read.parquet(f"{state_dir}/sums/batch={batch_id}"))
+        daily.write.mode("overwrite").parquet(f"{state_dir}/daily/batch={batch_id}")
+
+    events = _events(read(log_source, LOG_SCHEMA), read(label_source, TARGETS_SCHEMA), models)
+    pairs = events.groupBy("row_id").applyInPandasWithState(
+        changed_pairs, PAIRS, "held string", "append", GroupStateTimeout.NoTimeout)
+    (pairs.writeStream.foreachBatch(add).outputMode("append").option("checkpointLocation", f"{state_dir}/stream_checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    written = spark.read.parquet(f"{state_dir}/daily")
+    last = written.agg(F.max("batch")).first()[0]
+    return written.filter(F.col("batch") == last).drop("batch")
 
 
 def fresh_state_dir(spark: SparkSession, name: str) -> str:

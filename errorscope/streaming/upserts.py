@@ -13,18 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from errorscope.operators.labels import current_labels
 from errorscope.operators.predictions import current_predictions
-from errorscope.streaming.monitor import LOG_SCHEMA
-
-TARGETS_SCHEMA = T.StructType([
-    T.StructField("row_id", T.LongType()),
-    T.StructField("mpg", T.DoubleType()),
-    T.StructField("high_emission", T.IntegerType()),
-    T.StructField("recorded_at", T.TimestampType()),
-])
+from errorscope.streaming.monitor import LOG_SCHEMA, TARGETS_SCHEMA
 
 
 def _writer(state_dir: str, registered: list[str] | None):

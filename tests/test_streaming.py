@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from errorscope.operators.labels import current_labels
 from errorscope.operators.predictions import current_predictions
 from errorscope.plans.context import AuditContext
-from errorscope.plans.monitoring import daily_errors_batch
+from errorscope.plans.monitoring import daily_errors_batch, streaming_error_monitor
 from errorscope.streaming.monitor import run_error_monitor
 from errorscope.streaming.upserts import run_label_upsert, run_prediction_upsert
 
@@ -36,18 +36,35 @@ def _stage(paths, dest):
                 os.replace(os.path.join(p, name), os.path.join(dest, f"{os.path.basename(p)}-{name}"))
 
 
-def test_error_monitor_matches_batch_in_pieces_and_after_restart(spark, small_dir):
+def test_error_monitor_follows_late_rows_corrected_labels_and_restarts(spark, small_dir):
     ctx = AuditContext(spark, small_dir)
     models = ctx.tables.model_names(task="regression")
     work = tempfile.mkdtemp(prefix="monitor-")
-    pieces = _split_files(ctx.tables.log, os.path.join(work, "pieces"), 4, "received_at")
-    source, state = os.path.join(work, "source"), os.path.join(work, "state")
-    _stage(pieces[:2], source)
-    run_error_monitor(spark, source, ctx.tables.targets, models, state, max_files_per_trigger=1)
-    _stage(pieces[2:], source)
-    daily = run_error_monitor(spark, source, ctx.tables.targets, models, state, max_files_per_trigger=1)
+    log, labels, state = (os.path.join(work, name) for name in ("log", "labels", "state"))
+    log_pieces = _split_files(ctx.tables.log, os.path.join(work, "lp"), 3, "received_at")
+    label_pieces = _split_files(ctx.tables.targets, os.path.join(work, "tp"), 2, "recorded_at")
+    _stage(log_pieces[:2], log)
+    _stage(label_pieces[:1], labels)
+    run_error_monitor(spark, log, labels, models, state, max_files_per_trigger=1)
+    _stage(label_pieces[1:], labels)  # corrections of labels that have been used
+    run_error_monitor(spark, log, labels, models, state)
+    _stage(log_pieces[2:], log)
     expected = daily_errors_batch(spark, small_dir).toPandas()
-    assert_frames_match(daily.toPandas(), expected, ["model_name", "day"], 1e-9)
+    assert_frames_match(run_error_monitor(spark, log, labels, models, state).toPandas(), expected, ["model_name", "day"], 1e-9)
+    commits = os.path.join(state, "stream_checkpoint", "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):  # as if the job had died before it recorded its last batch
+        os.remove(os.path.join(commits, name))
+    assert_frames_match(run_error_monitor(spark, log, labels, models, state).toPandas(), expected, ["model_name", "day"], 1e-9)
+
+
+def test_error_monitor_reads_tables_stored_as_folders(spark, small_dir):
+    ctx = AuditContext(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="folders-")
+    for name in ("prediction_log", "car_targets", "model_registry"):
+        ctx.tables.table(name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    assert_frames_match(streaming_error_monitor(spark, folder).toPandas(), daily_errors_batch(spark, small_dir).toPandas(),
+                        ["model_name", "day"], 1e-9)
 
 
 def test_label_and_prediction_upserts_match_one_pass(spark, small_dir):
