@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Each value bucket should hold about this many rows; the count of buckets per
-# group follows from the group's size, capped at MAX_BUCKETS.
+# group follows from the group's size.
 ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 4096
 
 
 def utc_date(ts: Column) -> Column:
@@ -52,8 +51,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, sums: dict[
     ranges = base.groupBy(*by).agg(F.min(F.col(order_col).cast("double")).alias("_mn"),
                                    F.max(F.col(order_col).cast("double")).alias("_mx"),
                                    F.count(F.lit(1)).alias("_n"))
-    ranges = ranges.withColumn("_nb", F.least(F.lit(MAX_BUCKETS), F.greatest(
-        F.lit(1), F.ceil(F.col("_n") / rows_per_bucket))).cast("int")).drop("_n")
+    ranges = ranges.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_bucket)).cast("int")).drop("_n")
     keyed = base.join(F.broadcast(ranges), by)
     keyed = keyed.withColumn("_bucket", _bucket(order_col, descending)).drop("_mn", "_mx", "_nb")
     totals = keyed.groupBy(*by, "_bucket").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])

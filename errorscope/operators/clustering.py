@@ -4,12 +4,13 @@ k-means here is Lloyd's algorithm over a DataFrame: every iteration is one
 grouped aggregation that returns k centres (k × p numbers) to the driver.
 Initial centres come from k-means++ seeding in which the weighted draw is a
 keyed hash of the row id, so the result does not depend on how rows are
-partitioned, and the iterations run until the centres stop changing, so every
+partitioned, and the iterations run until no row changes its cluster, so every
 row sits with its nearest centre and every centre is the mean of its rows.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from errorscope.functions.hashing import keyed_uniform
 from errorscope.session import materialize
 
-MAX_ITER = 100
 TILE_ROWS = 2048
 
 
@@ -60,22 +60,22 @@ def seed_centres(df: DataFrame, features: Sequence[str], k: int, seed: int, key:
     return centres
 
 
-def lloyd(df: DataFrame, features: Sequence[str], centres: list[list[float]], max_iter: int = MAX_ITER):
-    """Iterates assignment and mean updates until the centres repeat exactly.
+def lloyd(df: DataFrame, features: Sequence[str], centres: list[list[float]]):
+    """Iterates assignment and mean updates until no row changes its cluster.
     Returns (centres, within-cluster sum of squares, iterations)."""
-    for it in range(max_iter):
+    before = None
+    for it in itertools.count(1):
         assign = nearest(features, centres)
-        rows = df.groupBy(assign.alias("c")).agg(*[F.avg(f).alias(f) for f in features],
-                                                 F.count(F.lit(1)).alias("n")).collect()
-        new = [list(c) for c in centres]
-        for r in rows:
-            new[r.c] = [float(r[f]) for f in features]
-        if new == centres:
+        moved = F.lit(1) if before is None else (assign != nearest(features, before)).cast("int")
+        rows = df.groupBy(assign.alias("c")).agg(*[F.avg(f).alias(f) for f in features], F.sum(moved).alias("moved")).collect()
+        if not any(r.moved for r in rows):
             break
-        centres = new
+        before, centres = centres, [list(c) for c in centres]
+        for r in rows:
+            centres[r.c] = [float(r[f]) for f in features]
     wss = df.agg(F.sum(F.least(*[_sq_dist(features, c) for c in centres]) if len(centres) > 1
                        else _sq_dist(features, centres[0])).alias("w")).first().w
-    return centres, float(wss or 0.0), it + 1
+    return centres, float(wss or 0.0), it
 
 
 def standardise(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ("row_id",)) -> DataFrame:

@@ -28,7 +28,7 @@ from errorscope.plans import (
 )
 from errorscope.plans.context import AuditContext
 from errorscope.plans.linear import waterfall
-from errorscope.session import checkpoint_dir, materialize
+from errorscope.session import checkpoint_dir, materialize, sized_for_fits
 
 SEED = 42
 DASHBOARD_THRESHOLD = 0.2
@@ -97,7 +97,7 @@ def row_explanation_page(spark: SparkSession, data_dir: str, row_ids: list[int]
     wide = enc.transform(rows.withColumnRenamed("prediction", "logged"), ["row_id", "logged"])
     assembled = VectorAssembler(inputCols=enc.feature_names, outputCol="features").transform(wide)
     model = GBTRegressor(featuresCol="features", labelCol="logged", maxIter=SURROGATE_TREES,
-                         maxDepth=SURROGATE_DEPTH, stepSize=SURROGATE_RATE, seed=SEED).fit(assembled)
+                         maxDepth=SURROGATE_DEPTH, stepSize=SURROGATE_RATE, seed=SEED).fit(sized_for_fits(assembled))
     trees = load_gbt(spark, model, f"{checkpoint_dir(spark).rstrip('/')}/surrogate-{uuid.uuid4().hex}")
     if row_ids is None:
         chosen = wide.orderBy(keyed_uniform("explain", SEED, F.col("row_id")), "row_id").limit(EXPLAINED_ROWS)

@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from errorscope.functions.ranking import global_rank
 from errorscope.operators import clustering
 from errorscope.operators.features import NUMERIC_FEATURES
 from errorscope.plans.context import AuditContext
 from errorscope.plans.features import flag_rows
 from errorscope.plans.leaderboard import leaderboard_frame, test_predictions
+from errorscope.session import materialize
 
 SEGMENTS = 2
 SEED = 42
@@ -74,10 +76,9 @@ def silhouette_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of every clustered row and its rank within the cluster."""
     seg = build_segments(AuditContext(spark, data_dir))
     rows = seg.standardised.join(seg.assignment.select("row_id", "cluster"), "row_id")
-    sil = clustering.silhouettes(rows, NUMERIC_FEATURES, SEGMENTS)
-    w = Window.partitionBy("cluster").orderBy(F.col("silhouette").desc(), F.col("row_id"))
-    return sil.select("row_id", "cluster", "a", "b", "silhouette", F.row_number().over(w).cast("long").alias(
-        "rank_in_cluster"))
+    sil = materialize(clustering.silhouettes(rows, NUMERIC_FEATURES, SEGMENTS))
+    ranked = global_rank(sil, ["cluster"], "silhouette", [F.col("row_id")], descending=True, name="rank_in_cluster")
+    return ranked.select("row_id", "cluster", "a", "b", "silhouette", F.col("rank_in_cluster").cast("long"))
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

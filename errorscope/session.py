@@ -61,6 +61,16 @@ def materialize(df):
     return out
 
 
+# A model fit passes over its rows many times; a task should have this many.
+FIT_ROWS_PER_TASK = 50_000
+
+
+def sized_for_fits(df):
+    """Merges small partitions of a materialised frame, so that the many short
+    passes of a model fit don't each start more tasks than the rows need."""
+    return df.coalesce(max(1, -(-df.count() // FIT_ROWS_PER_TASK)))
+
+
 # A task of a fan-out (rows × experiments, rows × terms, rows × probes) should
 # produce about this many rows.
 FANOUT_ROWS_PER_TASK = 1_000_000
