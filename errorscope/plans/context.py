@@ -3,7 +3,9 @@ predictions and the audited model's scored table, built once per job."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Hashable
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,27 @@ SCORED_COLUMNS = (
 
 @dataclass
 class AuditContext:
+    """What the jobs over one data folder have in common.
+
+    A job given a folder makes a context of its own. Jobs given the same context
+    share its scored table, fitted models and experiment logs.
+    """
+
     spark: SparkSession
     data_dir: str
+    _made: dict = field(default_factory=dict, repr=False)
+    _locks: dict = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession, data: str | AuditContext) -> AuditContext:
+        return data if isinstance(data, cls) else cls(spark, data)
+
+    def once(self, key: Hashable, make: Callable):
+        """The result of `make` under `key`, made by the first job that asks; others wait for it."""
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._made:
+                self._made[key] = make()
+            return self._made[key]
 
     @cached_property
     def tables(self) -> AuditTables:
@@ -69,11 +90,11 @@ class AuditContext:
         joined = self.clean_features.join(labels, "row_id").join(preds, "row_id")
         return regression_residuals(joined).select(*SCORED_COLUMNS)
 
-    @cached_property
+    @property
     def scored(self) -> DataFrame:
         """The scored table computed once into the checkpoint folder; reports
         read it in several passes, and the joins behind it run only once."""
-        return materialize(self.scored_plan)
+        return self.once("scored", lambda: materialize(self.scored_plan))
 
     def scored_quarantine(self) -> DataFrame:
         """Feature rows left out of the scored table, each with the first reason

@@ -19,7 +19,7 @@ TREND_DEGREE = 5
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted residuals against standard normal quantiles at i/(n + 1)."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     long = long_values(scored, ["res", "mape"]).filter(F.col("value").isNotNull())
     ranked = global_rank(long, ["column_name"], "value")
     counts = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
@@ -31,7 +31,7 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of absolute error per level."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     long = scored.select("abs_res", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("level")) for c in CATEGORICAL_FEATURES
     ])).alias("g")).select("g.*", F.col("abs_res").alias("value")).filter(F.col("level").isNotNull())
@@ -54,7 +54,7 @@ def error_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree-5 least-squares polynomial of res on each standardised numeric
     feature, from power sums aggregated in one pass per column set."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     return polynomial_trends(scored, "res", NUMERIC_FEATURES, TREND_DEGREE)
 
 
@@ -90,7 +90,7 @@ def polynomial_trends(df: DataFrame, response: str, columns, degree: int) -> Dat
 def worst_error_rows(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k rows with the largest absolute error, ties by smaller row_id;
     a distributed top-k, then a rank over the k rows."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     top = scored.orderBy(F.col("abs_res").desc(), F.col("row_id").asc()).limit(k)
     w = Window.orderBy(F.col("abs_res").desc(), F.col("row_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "row_id", "weight", "horsepower", "y",

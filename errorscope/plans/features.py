@@ -19,7 +19,7 @@ BIN_COLUMNS = ("displacement", "horsepower", "weight", "acceleration", "y", "pre
 
 def select_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored table projected on the key and the columns declared numeric."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     numeric = set(prep.role_columns(ctx.tables.roles, "numeric"))
     scored = ctx.scored
     return scored.select("row_id", *[c for c in scored.columns if c in numeric])
@@ -27,14 +27,14 @@ def select_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted levels of every categorical feature, with counts."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     cats = prep.role_columns(ctx.tables.roles, "categorical")
     return prep.category_domains(ctx.tables.features.distinct(), cats)
 
 
 def conform_to_train_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with each categorical value kept only if training saw it."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     levels = prep.category_levels(scored.filter(F.col("split") == "train"), CATEGORICAL_FEATURES)
     test = scored.filter(F.col("split") == "test")
     kept = {c: F.when(F.col(c).isin(levels[c]), F.col(c)) for c in CATEGORICAL_FEATURES}
@@ -53,7 +53,7 @@ def _mode_levels(df: DataFrame, columns) -> dict:
 
 def impute_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing numerics filled with the median, categoricals with the mode."""
-    feats = AuditContext(spark, data_dir).features.drop("hp_sentinel")
+    feats = AuditContext.of(spark, data_dir).features.drop("hp_sentinel")
     return fill_median_mode(feats)
 
 
@@ -83,21 +83,21 @@ def _floor_half_up(v: float) -> float:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numerics standardised with the training rows' mean and population sd."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     stats = prep.column_moments(scored.filter(F.col("split") == "train"), NUMERIC_FEATURES)
     return prep.standard_scale(scored, stats)
 
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numerics centred on the training median and divided by the IQR."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     q = prep.column_quartiles(scored.filter(F.col("split") == "train"), NUMERIC_FEATURES)
     return prep.robust_scale(scored, {c: q[c] for c in NUMERIC_FEATURES})
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 indicators of the training levels of each categorical feature."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     levels = prep.category_levels(scored.filter(F.col("split") == "train"), CATEGORICAL_FEATURES)
     return prep.one_hot_long(scored, levels)
 
@@ -109,30 +109,30 @@ def fitted_encoder(ctx: AuditContext) -> prep.EncoderModel:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows encoded by the encoder fitted on training rows, in long form."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     return fitted_encoder(ctx).transform_long(ctx.scored)
 
 
 def bin_equal_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen right-closed bins per numeric column."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     return bin_long(scored, BIN_COLUMNS, 15).drop("n_bins")
 
 
 def bin_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rice's-rule bin count per column, otherwise as bin_equal_width."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     return bin_long(scored, BIN_COLUMNS, None)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed-hash split of the scored rows, a quarter to test."""
-    return keyed_split(AuditContext(spark, data_dir).scored, SEED, 0.25)
+    return keyed_split(AuditContext.of(spark, data_dir).scored, SEED, 0.25)
 
 
 def bootstrap_sample(spark: SparkSession, data_dir: str, rounds: int = 200) -> DataFrame:
     """200 repeatable bootstrap samples of the test rows."""
-    test = AuditContext(spark, data_dir).scored.filter(F.col("split") == "test").select("row_id")
+    test = AuditContext.of(spark, data_dir).scored.filter(F.col("split") == "test").select("row_id")
     n = test.count()
     if n == 0:
         return spark.createDataFrame([], "round int, row_id bigint, times int")
@@ -142,7 +142,7 @@ def bootstrap_sample(spark: SparkSession, data_dir: str, rounds: int = 200) -> D
 
 def flag_high_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at or above the 90th percentile of absolute error."""
-    scored = AuditContext(spark, data_dir).scored
+    scored = AuditContext.of(spark, data_dir).scored
     return flag_rows(scored)
 
 

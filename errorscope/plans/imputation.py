@@ -21,7 +21,7 @@ def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     values; rounds repeat until the largest change is below 0.1% of the largest
     absolute value, at most ten rounds. Each regression is one Gram-matrix
     aggregation; each round is checkpointed to cut the lineage."""
-    feats = AuditContext(spark, data_dir).features.select("row_id", *NUMERIC_FEATURES)
+    feats = AuditContext.of(spark, data_dir).features.select("row_id", *NUMERIC_FEATURES)
     return iterative_fill(feats, list(NUMERIC_FEATURES))
 
 

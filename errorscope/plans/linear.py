@@ -27,7 +27,7 @@ def _tasks(ctx: AuditContext) -> dict[str, str]:
 
 def linear_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored linear model scored on the clean feature rows."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     return predictions_long(ctx.scored, _models(ctx), _tasks(ctx))
 
 
@@ -40,7 +40,7 @@ def linear_attributions_frame(ctx: AuditContext, models=None) -> DataFrame:
 def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row and term: value, contribution relative to the average row, and
     the base value (the score of the average row)."""
-    return linear_attributions_frame(AuditContext(spark, data_dir))
+    return linear_attributions_frame(AuditContext.of(spark, data_dir))
 
 
 def importance_frame(attr: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def attribution_dependence(spark: SparkSession, data_dir: str, top: int = 3) ->
 
 def explain_rows_linear(spark: SparkSession, data_dir: str, n_rows: int = 20) -> DataFrame:
     """Waterfall of the ridge model's prediction for the twenty worst rows."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     worst = worst_error_rows(spark, data_dir).filter(F.col("rank") <= n_rows).select("row_id")
     models = {k: v for k, v in _models(ctx).items() if k == EXPLAINED_MODEL}
     means = background_means(ctx.scored, models)
@@ -115,7 +115,7 @@ def top_source_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAPE and MAE of every linear regression model on the test rows."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     tasks = _tasks(ctx)
     models = {k: v for k, v in _models(ctx).items() if tasks.get(k) == "regression"}
     test = ctx.scored.filter(F.col("split") == "test")

@@ -59,7 +59,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vehicles_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and approximately distinct vehicles per model and UTC month."""
-    log = AuditContext(spark, data_dir).tables.log
+    log = AuditContext.of(spark, data_dir).tables.log
     month = F.trunc(utc_date(F.col("scored_at")), "month")
     return log.groupBy("model_name", month.alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"),

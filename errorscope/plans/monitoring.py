@@ -11,7 +11,7 @@ from errorscope.streaming.monitor import daily_from_sums, error_sums, fresh_stat
 
 def streaming_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily error figures per regression model, from the log and the labels read as streams."""
-    models = AuditContext(spark, data_dir).tables.model_names(task="regression")
+    models = AuditContext.of(spark, data_dir).tables.model_names(task="regression")
     folder = data_dir.rstrip("/")  # patterns, as a table may be one file or a folder of them
     return run_error_monitor(spark, f"{folder}/prediction_log*.parquet", f"{folder}/car_targets*.parquet", models,
                              fresh_state_dir(spark, "error-monitor"))
@@ -19,7 +19,7 @@ def streaming_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_errors_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same daily table computed in one batch pass (for comparison)."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     models = ctx.tables.model_names(task="regression")
     cur = ctx.predictions(models, run_no=0, keep_received=True)
     pairs = cur.join(ctx.labels.select("row_id", "mpg"), "row_id").withColumn("sign", F.lit(1).cast("long"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -33,16 +34,17 @@ from errorscope.session import checkpoint_dir, materialize, sized_for_fits
 SEED = 42
 DASHBOARD_THRESHOLD = 0.2
 EXPLAINED_ROWS = 5
+STEPS_AT_A_TIME = 4
 SURROGATE_TREES, SURROGATE_DEPTH, SURROGATE_RATE = 100, 5, 0.1
 
 PANEL_SCHEMA = "panel string, name string, x_bin int, y_bin int, value double, imputed boolean"
 
 
 def _dashboard_panels(spark: SparkSession, data_dir: str, threshold: float) -> dict[str, DataFrame]:
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     exc = exceedance_table(ctx.scored, "mape", [threshold], risk.BANDWIDTH, with_grid=False)
-    drivers = models.error_driver_importance(spark, data_dir)
-    heat = grids.risk_heatmap(spark, data_dir)
+    drivers = models.error_driver_importance(spark, ctx)
+    heat = grids.risk_heatmap(spark, ctx)
     return {"exceedance": exc, "drivers": drivers, "heatmap": heat}
 
 
@@ -90,7 +92,7 @@ def row_explanation_page(spark: SparkSession, data_dir: str, row_ids: list[int]
     surrogate's prediction; the logged prediction is shown beside it. Without
     `row_ids`, five rows are chosen by keyed hash.
     """
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     rows = materialize(_audited_rows(ctx))
     train = rows.filter(F.col("split") == "train")
     enc = prep.EncoderModel(prep.column_moments(train, NUMERIC_FEATURES), prep.category_levels(train, CATEGORICAL_FEATURES))
@@ -136,13 +138,20 @@ ASSESSMENT = {
 def full_model_assessment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs every step of the written assessment and saves each result table
     as parquet under `out_dir` (by default a new folder in the shared
-    checkpoint folder). Returns the index: table, rows, seconds, path."""
+    checkpoint folder). Returns the index: table, rows, seconds, path.
+
+    The steps share one scored table, the residual model and the experiment
+    logs, and some run at a time; a step's seconds include waiting for what it shares.
+    """
     out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/assessment-{uuid.uuid4().hex}"
-    index = []
-    for name, job in ASSESSMENT.items():
+    ctx = AuditContext.of(spark, data_dir)
+
+    def run(name: str) -> tuple[str, int, float, str]:
         start = time.time()
         path = f"{out_dir}/{name}"
-        job(spark, data_dir).write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).count()
-        index.append((name, n, round(time.time() - start, 3), path))
+        ASSESSMENT[name](spark, ctx).write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count(), round(time.time() - start, 3), path
+
+    with ThreadPoolExecutor(max_workers=STEPS_AT_A_TIME) as pool:
+        index = list(pool.map(run, ASSESSMENT))
     return spark.createDataFrame(index, "table string, rows bigint, seconds double, path string")

@@ -16,12 +16,12 @@ ONE_DAY_MICROS = 86_400_000_000
 
 def latest_labels_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current label of every vehicle record, corrections applied."""
-    return current_labels(AuditContext(spark, data_dir).tables.targets)
+    return current_labels(AuditContext.of(spark, data_dir).tables.targets)
 
 
 def latest_predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current prediction of every model, run and vehicle."""
-    return current_predictions(AuditContext(spark, data_dir).tables.log)
+    return current_predictions(AuditContext.of(spark, data_dir).tables.log)
 
 
 def is_late(received, scored):
@@ -36,7 +36,7 @@ def prediction_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     feature-membership steps all run inside that partitioning, and only the
     final per-model sums cross the network.
     """
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     log = ctx.tables.log.select("model_name", "run_no", "row_id", "pred_id", "prediction", "scored_at",
                                 "received_at").repartition("row_id")
     per_pred = log.groupBy("model_name", "run_no", "row_id", "pred_id").agg(
@@ -75,7 +75,7 @@ def prediction_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row_id missing from features, labels or audited run-0 predictions."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     feats = ctx.tables.features.select("row_id").distinct().withColumn("in_features", F.lit(True))
     labels = ctx.tables.targets.select("row_id").distinct().withColumn("in_labels", F.lit(True))
     preds = (ctx.tables.log.filter((F.col("model_name") == ctx.audited_model) & (F.col("run_no") == 0))
@@ -89,7 +89,7 @@ def missing_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and sentinel cells per column of the raw feature table (exact
     repeats counted once); NaN counts as null."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     feats = ctx.tables.features.distinct()
     aggs = [F.count(F.lit(1)).alias("n")]
     for f in feats.schema.fields:
@@ -112,7 +112,7 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and MAPE of the audited model against first-recorded and current labels."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     first = first_labels(ctx.tables.targets).select("row_id", F.col("first_mpg").alias("first_y"))
     rows = ctx.scored.join(first, "row_id").filter(F.col("first_y").isNotNull())
     versions = F.array(

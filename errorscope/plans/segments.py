@@ -45,7 +45,7 @@ def build_segments(ctx: AuditContext, k: int = SEGMENTS) -> Segments:
 
 def cluster_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two k-means segments of the high-error rows over standardised features."""
-    return build_segments(AuditContext(spark, data_dir)).assignment
+    return build_segments(AuditContext.of(spark, data_dir)).assignment
 
 
 def write_cluster_assignment(spark: SparkSession, data_dir: str, out_dir: str) -> str:
@@ -57,14 +57,14 @@ def write_cluster_assignment(spark: SparkSession, data_dir: str, out_dir: str) -
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre of each segment in original units."""
-    seg = build_segments(AuditContext(spark, data_dir))
+    seg = build_segments(AuditContext.of(spark, data_dir))
     rows = seg.assignment.join(seg.ctx.scored, "row_id")
     return rows.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in NUMERIC_FEATURES])
 
 
 def cluster_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, share and mean errors of each segment."""
-    seg = build_segments(AuditContext(spark, data_dir))
+    seg = build_segments(AuditContext.of(spark, data_dir))
     rows = seg.assignment.join(seg.ctx.scored, "row_id")
     agg = rows.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.avg("abs_res").alias("mean_abs_res"),
                                       F.avg("mape").alias("mean_mape"))
@@ -74,7 +74,7 @@ def cluster_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of every clustered row and its rank within the cluster."""
-    seg = build_segments(AuditContext(spark, data_dir))
+    seg = build_segments(AuditContext.of(spark, data_dir))
     rows = seg.standardised.join(seg.assignment.select("row_id", "cluster"), "row_id")
     sil = materialize(clustering.silhouettes(rows, NUMERIC_FEATURES, SEGMENTS))
     ranked = global_rank(sil, ["cluster"], "silhouette", [F.col("row_id")], descending=True, name="rank_in_cluster")
@@ -83,7 +83,7 @@ def silhouette_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-error rows on their first two principal components."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     std = clustering.standardise(high_error_rows(ctx), NUMERIC_FEATURES)
     means, comps = clustering.principal_components(std, NUMERIC_FEATURES, 2)
     pcs = []
@@ -97,7 +97,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unclustered_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows of the scored table in no error segment."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     clustered = flag_rows(ctx.scored).filter(F.col("is_high")).select("row_id")
     test = ctx.scored.filter(F.col("split") == "test")
     return test.join(clustered, "row_id", "left_anti").select("row_id", "y", "prediction", "abs_res")
@@ -120,14 +120,14 @@ def _segment_scores(seg: Segments) -> DataFrame:
 
 def segment_best_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's best logged model by MAPE on its test rows."""
-    seg = build_segments(AuditContext(spark, data_dir))
+    seg = build_segments(AuditContext.of(spark, data_dir))
     return _segment_scores(seg).drop("n_eval")
 
 
 def blended_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size-weighted MAPE: the best global model off-segment, each segment's
     best model on it; weights are the rows each part evaluated."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     seg = build_segments(ctx)
     pairs = test_predictions(ctx)
     board = leaderboard_frame(pairs)
@@ -151,7 +151,7 @@ def blended_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squares and mean silhouette for k = 2..7."""
-    ctx = AuditContext(spark, data_dir)
+    ctx = AuditContext.of(spark, data_dir)
     std = clustering.standardise(high_error_rows(ctx), NUMERIC_FEATURES)
     out = []
     for k in SWEEP:

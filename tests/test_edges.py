@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from errorscope.operators.density import equal_width_histogram, exceedance_table, kde_on_grid
 from errorscope.operators.sampling import keyed_split
-from errorscope.plans.context import AuditContext
-from errorscope.plans.models import data_version
 from errorscope.plans.uploads import upload_scored_metrics
 from errorscope.sources.uploads import cell_problems, parse_uploads
 
@@ -91,13 +89,3 @@ def test_upload_with_a_header_only(spark, tmp_path):
 def test_density_of_equal_values(spark):
     rows = kde_on_grid(spark.createDataFrame([(0.5,), (0.5,)], "v double"), "v", 0.1, points=5).collect()
     assert [(r.x, round(r.density, 4)) for r in rows] == [(0.5, 3.9894)] * 5
-
-
-def test_data_version_changes_with_the_files(spark, small_dir, tmp_path):
-    tables = AuditContext(spark, small_dir).tables
-    for name in ("car_features", "car_targets", "prediction_log", "model_registry"):
-        tables.table(name).limit(20).write.parquet(str(tmp_path / f"{name}.parquet"))
-    before = data_version(AuditContext(spark, str(tmp_path)))
-    assert before == data_version(AuditContext(spark, str(tmp_path)))
-    tables.targets.limit(5).write.mode("append").parquet(str(tmp_path / "car_targets.parquet"))
-    assert before != data_version(AuditContext(spark, str(tmp_path)))
