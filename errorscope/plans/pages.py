@@ -12,7 +12,6 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from errorscope.functions.hashing import keyed_uniform
 from errorscope.operators import prep
 from errorscope.operators.density import exceedance_table
 from errorscope.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -33,7 +32,6 @@ from errorscope.session import checkpoint_dir, materialize, sized_for_fits
 
 SEED = 42
 DASHBOARD_THRESHOLD = 0.2
-EXPLAINED_ROWS = 5
 STEPS_AT_A_TIME = 4
 SURROGATE_TREES, SURROGATE_DEPTH, SURROGATE_RATE = 100, 5, 0.1
 
@@ -89,26 +87,23 @@ def row_explanation_page(spark: SparkSession, data_dir: str, row_ids: list[int]
     The audited model is known only by its logged predictions, so boosted
     trees are fitted to reproduce them from the features (a surrogate) and
     their exact Shapley values give the waterfall from base value to the
-    surrogate's prediction; the logged prediction is shown beside it. Without
-    `row_ids`, five rows are chosen by keyed hash.
+    surrogate's output; the logged prediction is shown beside it. The surrogate
+    learns from training rows. Without `row_ids`, every row is explained.
     """
     ctx = AuditContext.of(spark, data_dir)
     rows = materialize(_audited_rows(ctx))
     train = rows.filter(F.col("split") == "train")
     enc = prep.EncoderModel(prep.column_moments(train, NUMERIC_FEATURES), prep.category_levels(train, CATEGORICAL_FEATURES))
-    wide = enc.transform(rows.withColumnRenamed("prediction", "logged"), ["row_id", "logged"])
-    assembled = VectorAssembler(inputCols=enc.feature_names, outputCol="features").transform(wide)
+    wide = enc.transform(rows.withColumnRenamed("prediction", "logged"), ["row_id", "split", "logged"])
+    assembled = VectorAssembler(inputCols=enc.feature_names, outputCol="features").transform(wide.filter(F.col("split") == "train"))
     model = GBTRegressor(featuresCol="features", labelCol="logged", maxIter=SURROGATE_TREES,
                          maxDepth=SURROGATE_DEPTH, stepSize=SURROGATE_RATE, seed=SEED).fit(sized_for_fits(assembled))
     trees = load_gbt(spark, model, f"{checkpoint_dir(spark).rstrip('/')}/surrogate-{uuid.uuid4().hex}")
-    if row_ids is None:
-        chosen = wide.orderBy(keyed_uniform("explain", SEED, F.col("row_id")), "row_id").limit(EXPLAINED_ROWS)
-    else:
-        chosen = wide.filter(F.col("row_id").isin(list(row_ids)))
+    chosen = wide if row_ids is None else wide.filter(F.col("row_id").isin(list(row_ids)))
     attr = attribute(chosen, trees, enc.feature_names).withColumnRenamed("shap", "contribution")
     attr = attr.withColumn("term", F.col("feature")).withColumn("base_value", F.lit(expected_value(trees)))
     steps = waterfall(attr).withColumnRenamed("term", "feature")
-    return steps.join(chosen.select("row_id", F.col("logged").alias("logged_prediction")), "row_id")
+    return steps.join(chosen.select("row_id", F.col("logged").alias("prediction")), "row_id")
 
 
 ASSESSMENT = {

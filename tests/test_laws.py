@@ -24,6 +24,7 @@ from errorscope.plans import (
     linear,
     metrics,
     neighbours,
+    pages,
     segments,
     validation,
 )
@@ -186,6 +187,20 @@ def test_waterfall_ends_at_prediction(spark, small_dir):
     assert np.allclose(last.end.to_numpy(), preds.loc[last.index].to_numpy(), atol=1e-9)
 
 
+def test_every_row_is_explained(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(pages, "SURROGATE_TREES", 5)
+    steps = pages.row_explanation_page(spark, small_dir).toPandas()
+    ctx = AuditContext(spark, small_dir)
+    rows = ctx.clean_features.join(ctx.audited_predictions.where("prediction IS NOT NULL"), "row_id").select("row_id", "split", "prediction")
+    rows = rows.toPandas().set_index("row_id")
+    assert set(steps.row_id) == set(rows.index) and not steps.duplicated(["row_id", "feature"]).any()
+    assert np.ptp(steps[steps.step == 1].start) < 1e-9
+    last = steps.sort_values("step").groupby("row_id").last().join(rows.split)
+    assert (last.prediction == rows.prediction.reindex(last.index)).all()
+    train = last[last.split == "train"]
+    assert ((train.end - train.prediction) ** 2).mean() < train.prediction.var(ddof=0)
+
+
 def test_bootstrap_rounds_sum_to_test_size(spark, small_dir):
     counts = features.bootstrap_sample(spark, small_dir).groupBy("round").agg(F.sum("times").alias("t")).toPandas()
     n = AuditContext(spark, small_dir).scored.filter(F.col("split") == "test").count()
