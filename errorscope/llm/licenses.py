@@ -2,7 +2,8 @@
 
 A notice template is a list of words with a containment threshold. A block of a
 text is any run of as many words as the template has; it matches when it holds
-at least the threshold's share of the template's distinct words.
+at least the threshold's share of the template's distinct words and the words
+that name the licence: most notices differ from those of other licences only there.
 
 Template words are ordered by how rare they are in the whole corpus. A block
 that reaches the threshold must hold one of the template's first few words in
@@ -28,12 +29,14 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """`threshold` 1 and `in_order` ask for the very words, one after another."""
+    """`threshold` 1 and `in_order` ask for the very words, one after another.
+    Each of `names` is a word, or words in a row, that a block can't do without."""
 
     label: str
     text: str
     threshold: float = 0.8
     in_order: bool = False
+    names: tuple[str, ...] = ()
 
 
 #: Phrases that name a licence outright.
@@ -43,15 +46,17 @@ PHRASES = (
     Template("cc-by-nc", "cc by nc", 1.0, True),
 )
 
-#: Notices that may be worded a little differently.
+#: Notices that may be worded a little differently. "gnu general public" leaves out the Lesser and the Affero licence.
 NOTICES = (
-    Template("mit", "released under the mit license"),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    Template("apache-2", "licensed under the apache license version 2 0"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0"),
-    Template("gpl-3", "licensed under the gnu general public license version 3"),
+    Template("mit", "released under the mit license", names=("mit",)),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
+             names=("this", "software")),
+    Template("apache-2", "licensed under the apache license version 2 0", names=("apache", "2")),
+    Template("cc-by-nc", "licensed under cc by nc 4 0", names=("nc",)),
+    Template("gpl-3", "licensed under the gnu general public license version 3", names=("gnu general public", "3")),
+    Template("gpl-3", "licensed under the gnu general public license v3", names=("gnu general public", "v3")),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
+    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", names=("mozilla", "2")),
 )
 
 LICENSE_PHRASES_SQL = r"""
@@ -96,7 +101,7 @@ def prefix_index(words: DataFrame, templates: tuple[Template, ...]) -> list[tupl
         rare_first = sorted(set(tokens), key=lambda w: (n.get(w, 0), w))
         need = math.ceil(t.threshold * len(rare_first) - 1e-9)
         for w in rare_first[:len(rare_first) - need + 1]:
-            rows.append((w, t.label, t.in_order, tokens, rare_first, need, tokens.index(w)))
+            rows.append((w, t.label, t.in_order, tokens, rare_first, need, tokens.index(w), list(t.names)))
     return rows
 
 
@@ -113,7 +118,7 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     prefixes = sorted({row[0] for row in index})
     reach = max(len(t.text.split()) for t in templates)
     table = spark.createDataFrame(index, "token string, label string, in_order boolean, phrase array<string>, "
-                                         "tokens array<string>, need int, offset int")
+                                         "tokens array<string>, need int, offset int, names array<string>")
     at = F.filter(F.transform("words", lambda w, i: F.when(w.isin(prefixes), i)), lambda i: i.isNotNull())
     low = lambda i: F.greatest(i - reach + 1, F.lit(0))
     around = F.transform("at", lambda i: F.struct(
@@ -125,9 +130,12 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
             .select("doc_id", "n_words", "hit.*"))
     size = F.size("phrase")
     overlap = lambda block: F.size(F.array_intersect(F.col("tokens"), block))
+    spaced = lambda part: F.concat(F.lit(" "), part, F.lit(" "))
+    named = lambda block: F.forall("names", lambda n: F.contains(spaced(F.array_join(block, " ")), spaced(n)))
+    block = lambda s: F.slice("near", s - F.col("low") + 1, size)
     blocks = F.transform(
-        F.sequence(F.greatest(F.col("pos") - size + 1, F.lit(0)), F.col("pos")),
-        lambda s: F.struct(overlap(F.slice("near", s - F.col("low") + 1, size)).alias("shared"), (-s).alias("back")))
+        F.filter(F.sequence(F.greatest(F.col("pos") - size + 1, F.lit(0)), F.col("pos")), lambda s: named(block(s))),
+        lambda s: F.struct(overlap(block(s)).alias("shared"), (-s).alias("back")))
     begin = F.col("pos") - F.col("offset")
     as_written = (begin >= 0) & (F.slice("near", F.greatest(begin - F.col("low"), F.lit(0)) + 1, size) == F.col("phrase"))
     best = (F.when(F.col("in_order"), F.when(as_written, F.struct(F.size("tokens").alias("shared"), (-begin).alias("back"))))

@@ -46,6 +46,23 @@ def test_notice_in_other_words_and_order(spark):
     assert sorted(r["start"] for r in rows if r["in_order"]) == [0, 4]
 
 
+def test_notices_of_other_licences_are_told_apart(spark):
+    expected = {
+        "Licensed under CC BY-SA 4.0": set(), "Licensed under CC BY-NC 4.0": {"cc-by-nc"},
+        "Released under the BSD license": set(), "Released under the Apache license": set(), "Released under an MIT license": {"mit"},
+        "Licensed under the GNU General Public License version 2": set(), "GNU General Public License version 2": set(),
+        "licensed under the GNU General Public License v3": {"gpl-3"}, "Licensed under the GNU General Public License, version 3": {"gpl-3"},
+        "Licensed under the GNU Lesser General Public License version 3": set(),
+        "Licensed under the Apache License, Version 1.0": set(), "Licensed under the Apache License, Version 2.0": {"apache-2"},
+        "subject to the terms of the Eclipse Public License v. 2.0": set(), "subject to the terms of the Mozilla Public License, v. 2.0": {"mpl-2"},
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": set(),
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": {"mit"}}
+    found = {text: set() for text in expected}
+    for r in licenses.find_licenses(documents(spark, list(expected))).where("label IS NOT NULL").collect():
+        found[list(expected)[r["doc_id"]]].add(r["label"])
+    assert found == expected
+
+
 @pytest.mark.parametrize("run", [line_dedup.drop_repeated_lines, exact_dedup.copy_groups, licenses.find_licenses])
 def test_empty_table(spark, run):
     assert run(documents(spark).limit(0)).count() == 0
