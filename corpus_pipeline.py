@@ -18,8 +18,14 @@ from errorscope.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no language: null texts and texts without a letter."""
-    found = language_id.identify(docs, language_id.fit(docs.where(~language_id.held_out())))
+    """Drops documents in no language: null texts and texts without a letter.
+
+    A corpus without language labels teaches no language, so only these two are looked for.
+    """
+    trees = language_id.fit(docs.where(~language_id.held_out()))
+    if not trees.languages:
+        return docs.where(language_id.has_letter())
+    found = language_id.identify(docs, trees)
     rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id")
     return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
 

@@ -125,6 +125,11 @@ def fit(labelled: DataFrame) -> ContextTrees:
     return ContextTrees(samples)
 
 
+def has_letter() -> Column:
+    """Whether `text` has a letter of any script; false for a null text."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     """(doc_id, lang_pred, score) for each whole text.
 
@@ -163,7 +168,7 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
                     [part.column("doc_id"), pa.array(lang, pa.string()), pa.array(score, pa.float64())],
                     ["doc_id", "lang_pred", "score"])
 
-    texts = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    texts = docs.select("doc_id", "text", has_letter().alias("letters"))
     return texts.mapInArrow(run, StructType([texts.schema["doc_id"], StructField("lang_pred", StringType()),
                                              StructField("score", DoubleType())]))
 

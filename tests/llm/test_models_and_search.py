@@ -6,7 +6,9 @@ import string
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from errorscope.llm import decontamination, language_id, quality
 from errorscope.llm.tool_calls import link_tool_calls
 from errorscope.sources.tables import read_table
@@ -28,6 +30,13 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(documents(spark), none).collect()} == {"und"}
 
 
+def test_corpus_without_language_labels_is_kept(spark, data_dir):
+    docs = documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, data_dir)
+    assert {r["doc_id"] for r in kept.collect()} == set(range(len(TEXTS))) - {0, 1, 2, 14}
+    assert kept.columns == docs.columns
+
+
 def test_code_lengths_sum_to_one_byte_distribution():
     trees = language_id.ContextTrees({"x": [b"abab abba"]})
     seen = trees.word_bits([b"ab", b"ba", b"zz"])[:, 0]
