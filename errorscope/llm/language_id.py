@@ -10,7 +10,8 @@ the words it has met.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,8 @@ UNDETERMINED = "und"
 #: Longest context in bytes.
 ORDER = 4
 
-#: The trees are fitted on about this many documents of each language, of at most so many characters.
+#: The trees are fitted on about this many whole documents of each language.
 TRAIN_DOCS = 400
-TRAIN_CHARS = 20_000
 
 #: Words that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
@@ -54,21 +54,32 @@ def windows(data: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def tally(values: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, sorted, and how often each occurs when every entry stands for so many."""
+    distinct, at = np.unique(values, return_inverse=True)
+    return distinct, np.bincount(at, times, len(distinct))
+
+
 class ContextTrees:
     """Code lengths in bits of every known string of one to ORDER + 1 bytes, a column per language."""
 
-    def __init__(self, samples: dict[str, list[bytes]]):
+    def __init__(self, samples: Mapping[str, list[bytes] | Counter[bytes]]):
+        """`samples` has the texts of each language, or its words with their counts."""
         self.languages = sorted(samples)
         data = {}
         for lang in self.languages:
-            words = [w for text in samples[lang] for w in text.split(b" ")]
-            data[lang] = word_bytes(words)[0]
+            words: Counter[bytes] = Counter()
+            for text, n in Counter(samples[lang]).items():
+                for word in text.split(b" "):
+                    words[word] += n
+            found, starts = word_bytes(list(words))
+            data[lang] = found, np.repeat(np.array(list(words.values()), np.int64), np.diff([*starts, len(found)]))
         self.known: list[np.ndarray] = []  # by context length: sorted strings of context and byte
         self.bits: list[np.ndarray] = []
         self.contexts: list[np.ndarray] = []  # by length: sorted contexts
         self.escapes: list[np.ndarray] = []
         for k in range(ORDER + 1 if samples else 0):
-            grams = {lang: np.unique(windows(d, k + 1)[d > 0], return_counts=True) for lang, d in data.items()}
+            grams = {lang: tally(windows(d, k + 1)[d > 0], times[d > 0]) for lang, (d, times) in data.items()}
             known = np.unique(np.concatenate([g for g, _ in grams.values()]))
             contexts = np.unique(known >> 8)
             n = np.zeros((len(known), len(grams)))
@@ -113,15 +124,16 @@ class ContextTrees:
 
 def fit(labelled: DataFrame) -> ContextTrees:
     """Trees from a bounded sample of (doc_id, text, lang): for each language the
-    documents whose hashed ids fall under a threshold set by its row count."""
+    documents whose hashed ids fall under a threshold set by its row count. Their
+    words are counted in Spark, so long texts count in full."""
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    samples: dict[str, list[bytes]] = {}
+    samples: dict[str, Counter[bytes]] = {}
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     share = F.coalesce(*[F.when(F.col("lang") == lang, TRAIN_DOCS / n) for lang, n in counts.items()], F.lit(0.0))
-    chosen = usable.where(draw < share).select("lang", F.substring("text", 1, TRAIN_CHARS).alias("text"))
-    for row in chosen.collect():
-        samples.setdefault(row["lang"], []).append(row["text"].encode())
+    chosen = usable.where(draw < share).select("lang", F.explode(F.split("text", " ", -1)).alias("word"))
+    for lang, word, n in chosen.groupBy("lang", "word").count().collect():
+        samples.setdefault(lang, Counter())[word.encode()] = n
     return ContextTrees(samples)
 
 

@@ -15,16 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from errorscope.llm.language_id import held_out
 from errorscope.sources.tables import read_table
 
 PASSAGE_BYTES = 512
 
-#: The model is fitted on about this many labelled documents of each class, of at most so many characters.
+#: The model is fitted on about this many whole labelled documents of each class.
 TRAIN_DOCS = 1_500
-TRAIN_CHARS = 20_000
 
 HIDDEN, GATE = 32, 16
 STEPS, BATCH, RATE = 600, 64, 0.01
@@ -113,7 +112,8 @@ def fit(passages: list[np.ndarray], labels: list[int]) -> PassageAttention:
 def fit_on_sample(docs: DataFrame, labels: DataFrame) -> PassageAttention | None:
     """The model from a bounded sample of `labels` (doc_id, quality): for each class
     the ids whose hashes fall under a threshold set by its row count. Only the
-    sample travels to the texts. None when no document is labelled."""
+    sample travels to the texts, and only features of all their passages come
+    back. None when no document is labelled."""
     usable = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
     counts = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
     if not counts:
@@ -121,8 +121,15 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame) -> PassageAttention | None
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.coalesce(*[F.when(F.col("quality") == q, TRAIN_DOCS / n) for q, n in counts.items()])
     chosen = F.broadcast(usable.where(draw < share))
-    rows = docs.join(chosen, "doc_id").select("quality", F.substring("text", 1, TRAIN_CHARS).alias("text")).collect()
-    return fit([encode_passages((r["text"] or "").encode()) for r in rows], [r["quality"] for r in rows]) if rows else None
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passages = [encode_passages(t.as_py() or b"").tobytes() for t in batch.column("text").cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(passages, pa.binary())], ["quality", "passages"])
+
+    texts = docs.join(chosen, "doc_id").select("quality", "text")
+    rows = texts.mapInArrow(encode, StructType([texts.schema["quality"], StructField("passages", BinaryType())])).collect()
+    return fit([np.frombuffer(r["passages"]).reshape(-1, WIDTH) for r in rows], [r["quality"] for r in rows]) if rows else None
 
 
 def score_quality(docs: DataFrame, model: PassageAttention | None) -> DataFrame:

@@ -37,6 +37,14 @@ def test_corpus_without_language_labels_is_kept(spark, data_dir):
     assert kept.columns == docs.columns
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    same = "1 " * 15_000
+    rows = [(1, same + "ein satz auf deutsch", "de"), (2, same + "a sentence in english", "en")]
+    trees = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = language_id.identify(documents(spark, ["ein satz", "a sentence"]), trees)
+    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {0: "de", 1: "en"}
+
+
 def test_code_lengths_sum_to_one_byte_distribution():
     trees = language_id.ContextTrees({"x": [b"abab abba"]})
     seen = trees.word_bits([b"ab", b"ba", b"zz"])[:, 0]
@@ -67,6 +75,14 @@ def test_quality_gradients():
         model.params[name][at] -= 1e-6
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    same = "plain words of a text " * 1_200
+    docs = documents(spark, [same + "and its end " * 100, same + "#!{} " * 250]).select("doc_id", "text")
+    model = quality.fit_on_sample(docs, spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int"))
+    score = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, model).collect()}
+    assert score[0] > 0.9 and score[1] < 0.1
+
+
 def test_scores_without_labels(spark):
     model = quality.fit_on_sample(documents(spark).select("doc_id", "text"), spark.createDataFrame([], "doc_id long, quality int"))
     assert {r["score"] for r in quality.score_quality(documents(spark), model).collect()} == {0.5}
