@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,6 @@ from errorscope.operators.features import NUMERIC_FEATURES
 from errorscope.plans.context import AuditContext
 from errorscope.session import materialize
 
-MAX_ITER = 10
 TOLERANCE = 1e-3
 
 
@@ -18,23 +20,25 @@ def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing numeric cells start at the column mean, then each column (fewest
     missing first) is regressed by least squares on the others' current values
     over the rows where it is observed, and its missing cells take the fitted
-    values; rounds repeat until the largest change is below 0.1% of the largest
-    absolute value, at most ten rounds. Each regression is one Gram-matrix
+    values; rounds repeat until no column's cells change by 0.1% of its largest
+    absolute value. Each regression is one Gram-matrix
     aggregation; each round is checkpointed to cut the lineage."""
     feats = AuditContext.of(spark, data_dir).features.select("row_id", *NUMERIC_FEATURES)
     return iterative_fill(feats, list(NUMERIC_FEATURES))
 
 
-def iterative_fill(rows: DataFrame, cols: list[str], max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> DataFrame:
+def iterative_fill(rows: DataFrame, cols: list[str], max_iter: int | None = None, tol: float = TOLERANCE) -> DataFrame:
+    """Fills the nulls of `cols`. Raises an error if the fills still change after
+    `max_iter` rounds, when given, or grow without bound."""
     stats = rows.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in cols],
                      *[F.max(F.abs(c)).alias(f"a_{c}") for c in cols]).first()
     order = sorted([c for c in cols if stats[f"n_{c}"] > 0], key=lambda c: (stats[f"n_{c}"], cols.index(c)))
-    scale = max(float(stats[f"a_{c}"] or 0.0) for c in cols) or 1.0
+    scale = {c: float(stats[f"a_{c}"] or 1.0) for c in cols}
     cur = rows.select("row_id", *[F.col(c).cast("double").alias(c) for c in cols],
                       *[F.col(c).isNull().alias(f"miss_{c}") for c in cols])
     cur = materialize(cur.select("row_id", *[F.coalesce(F.col(c), F.lit(stats[f"m_{c}"])).alias(c) for c in cols],
                                  *[f"miss_{c}" for c in cols]))
-    for _ in range(max_iter):
+    for done in count(1):
         prev = cur
         for c in order:
             others = [o for o in cols if o != c]
@@ -48,9 +52,11 @@ def iterative_fill(rows: DataFrame, cols: list[str], max_iter: int = MAX_ITER, t
             cur = cur.withColumn(c, F.when(F.col(f"miss_{c}"), pred).otherwise(F.col(c)))
         cur = materialize(cur)
         change = cur.join(prev.select("row_id", *[F.col(c).alias(f"p_{c}") for c in cols]), "row_id").agg(
-            F.greatest(*[F.max(F.abs(F.col(c) - F.col(f"p_{c}"))) for c in cols]).alias("d")).first().d
-        if change is None or change < tol * scale:
+            F.greatest(*[F.max(F.abs(F.col(c) - F.col(f"p_{c}"))) / scale[c] for c in cols]).alias("d")).first().d
+        if change is None or change < tol:
             break
+        if done == max_iter or not math.isfinite(change):
+            raise ValueError(f"after {done} rounds the filled values still change by {change:.3g} of their column's largest value")
     n_filled = sum(F.col(f"miss_{c}").cast("int") for c in cols)
     return cur.select("row_id", *cols, n_filled.cast("int").alias("n_filled"))
 

@@ -21,6 +21,7 @@ from errorscope.plans import (
     collinearity,
     distributions,
     features,
+    imputation,
     linear,
     metrics,
     neighbours,
@@ -201,6 +202,22 @@ def test_every_row_is_explained(spark, small_dir, monkeypatch):
     assert ((train.end - train.prediction) ** 2).mean() < train.prediction.var(ddof=0)
 
 
+def test_imputation_ends_when_the_fills_stop_changing(spark):
+    """Two columns that are missing together and follow each other closely settle slowly."""
+    rng = np.random.default_rng(0)
+    a, noise, more = rng.normal(size=(3, 300))
+    b = a + noise
+    rows = [(i, float(a[i]), *((None, None) if i % 3 else (float(b[i]), float(b[i] + more[i] / 2)))) for i in range(300)]
+    table = spark.createDataFrame(rows, "row_id long, a double, b double, c double")
+    with pytest.raises(ValueError, match="after 2 rounds"):
+        imputation.iterative_fill(table, ["a", "b", "c"], max_iter=2)
+    filled = imputation.iterative_fill(table, ["a", "b", "c"]).toPandas()
+    seen = filled[filled.n_filled == 0]
+    fit = np.polyfit(seen.a, seen.b, 1)  # where both settle, each follows from `a` alone
+    gaps = filled[filled.n_filled > 0]
+    assert gaps.b.to_numpy() == pytest.approx(np.polyval(fit, gaps.a), abs=0.05)
+
+
 def test_bootstrap_rounds_sum_to_test_size(spark, small_dir):
     counts = features.bootstrap_sample(spark, small_dir).groupBy("round").agg(F.sum("times").alias("t")).toPandas()
     n = AuditContext(spark, small_dir).scored.filter(F.col("split") == "test").count()
