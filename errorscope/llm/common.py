@@ -3,8 +3,12 @@ totals over groups that may hold a large part of all rows, and lineage cuts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 #: Rows of one key are spread over this many sub-keys before a shuffle.
 SALTS = 64
 
+#: Texts that a Python worker handles together have about this many bytes at most, but for a single longer text.
+BYTES_AT_A_TIME = 8_000_000
+
 
 def lower_ascii(text: Column) -> Column:
     """Lower-cases A to Z and leaves every other letter as it is."""
@@ -68,3 +75,14 @@ def look_up(rows: DataFrame, key: str, table: DataFrame, table_key: str, spread_
     spots = spots.join(table, spots["_key"] == table[table_key]).drop(table_key)
     both = (salted[key] == spots["_key"]) & (salted["_salt"] == spots["_spot"])
     return salted.join(spots, both, "left").drop("_salt", "_spot", "_key")
+
+
+def slices_by_size(batches: Iterator[pa.RecordBatch], column: str, size: int = BYTES_AT_A_TIME) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts in `column` have at most `size` bytes together, or a single row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start, before = 0, 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, end - start)
+            start, before = end, int(ends[end - 1])

@@ -11,17 +11,23 @@ from errorscope.llm.common import cut_lineage, look_up
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id that a link (a, b) names, `component` being the smallest id reachable.
 
-    Each round gives an id the smallest label of its neighbours and then its
-    label's own label, so the labels travel twice as far every time.
+    Links are kept as (id, near) with near < id. In each round the smaller
+    neighbours of an id are linked to the least of them, and then every id to the
+    least neighbour of its own. Components become stars around their smallest id
+    in a few rounds, long chains too: their lengths shrink by a factor each time.
     """
-    both = cut_lineage(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = cut_lineage(both.groupBy("a").agg(F.least("a", F.min("b")).alias("component")).withColumnRenamed("a", "id"))
+    links = cut_lineage(links.select("a", "b").distinct())
+    ends = links.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("near")).distinct()
     while True:
-        near = (look_up(both, "b", labels, "id", "a").groupBy("a").agg(F.min("component").alias("near")))
-        lower = (labels.join(near, labels["id"] == near["a"])
-                 .select("id", F.col("component").alias("old"), F.least("component", "near").alias("via")))
-        further = look_up(lower, "via", labels.withColumnRenamed("id", "hop"), "hop", "id")
-        after = cut_lineage(further.select("id", "old", F.least("via", "component").alias("component")))
-        labels = after.drop("old")
-        if after.where("component < old").isEmpty():
-            return labels
+        least = ends.groupBy(F.col("id").alias("of")).agg(F.min("near").alias("least"))
+        others = look_up(ends, "id", least, "of", "near").where("near <> least")
+        tied = cut_lineage(least.select(F.col("of").alias("id"), F.col("least").alias("near"), F.lit(False).alias("moved"))
+                           .union(others.select("near", "least", F.lit(True)))
+                           .groupBy("id", "near").agg(F.max("moved").alias("moved")))
+        above = tied.groupBy(F.col("id").alias("of")).agg(F.min("near").alias("least"))
+        ends = cut_lineage(look_up(tied, "near", above, "of", "id")
+                           .groupBy("id", F.coalesce("least", "near").alias("near"))
+                           .agg(F.max(F.col("moved") | F.col("least").isNotNull()).alias("moved")))
+        if ends.where("moved").isEmpty():
+            centres = ends.select("near", "near").union(links.where("a = b"))
+            return ends.select("id", F.col("near").alias("component")).union(centres).groupBy("id").agg(F.min("component").alias("component"))
