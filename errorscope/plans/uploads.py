@@ -3,11 +3,15 @@ the stored predictions."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from errorscope.operators.density import exceedance_by_group
+from errorscope.plans.risk import BANDWIDTH, REPORT_THRESHOLDS
 from errorscope.sources.tables import AuditTables
-from errorscope.sources.uploads import cell_problems, parse_uploads
+from errorscope.sources.uploads import cell_problems, parse_uploads, read_scored_files
 
 USABLE = ("cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year", "origin", "mpg",
           "model_pred")
@@ -54,6 +58,24 @@ def upload_scored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_v") > 0, 1 - F.col("_mse") / F.col("_v")).alias("r2"), "mape")
 
 
+def audit_scored_files(spark: SparkSession, folder: str, thresholds: Sequence[float] = REPORT_THRESHOLDS,
+                       quarantine_dir: str | None = None) -> DataFrame:
+    """Risk statement of every scored file of a folder: per file and threshold,
+    the probability that its model's relative error exceeds it.
+
+    A file without a usable row keeps its rows, with n = 0 and nulls. Lines that
+    cannot be read are written to `quarantine_dir`, with file and reason.
+    """
+    files, rows, quarantine = read_scored_files(spark, folder)
+    if quarantine_dir is not None:
+        quarantine.write.mode("errorifexists").parquet(quarantine_dir)
+    errors = rows.dropna(subset=list(USABLE)).where("mpg <> 0").select(
+        "file", F.abs((F.col("mpg") - F.col("model_pred")) / F.col("mpg")).alias("e"))
+    found = exceedance_by_group(errors, "e", "file", thresholds, BANDWIDTH)
+    wanted = files.select("file", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"))
+    return wanted.join(found, ["file", "threshold"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+
+
 # Checks in DuckDB SQL.
 
 _PARSE_SQL = """WITH

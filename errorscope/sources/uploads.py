@@ -1,14 +1,16 @@
-"""Parsing of uploaded semicolon-delimited scored files stored one text line
-per row: (upload_id, line_no, line).
+"""Parsing of semicolon-delimited scored files: uploaded ones stored one text
+line per row (upload_id, line_no, line), and folders of files.
 
-Line 1 of each upload is its header and binds columns by name, in any order.
+Line 1 of each file is its header and binds columns by name, in any order.
 Each data line is split and typed by expressions; the per-upload header is a
 table of one row per file; adaptive execution picks the join by its size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Output column → header name, and type.
@@ -52,28 +54,53 @@ def split_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, data
 
 
-def parse_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(typed rows, quarantine, data lines with status) of the uploads."""
-    headers, data = split_uploads(uploads)
-    joined = data.join(headers, "upload_id", "left")
+def bind_lines(lines: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed rows, quarantine, lines with status) of data lines that have
+    their `fields`, a `blank` flag and the `names` of their file's header.
+    Columns `ids` tell where a line stands."""
     key_text = F.trim(F.element_at("fields", 1))
     good_key = key_text.rlike(r"^[+-]?[0-9]+$") & key_text.try_cast("long").isNotNull()
     reason = (F.when(F.col("names").isNull(), "no header")
               .when(F.size("fields") != F.size("names"), "field count")
               .when(~good_key, "bad key"))
-    status = joined.withColumn("reason", F.when(~F.col("blank"), reason))
+    status = lines.withColumn("reason", F.when(~F.col("blank"), reason))
     good = status.filter(~F.col("blank") & F.col("reason").isNull())
     cols = []
     for out, name, kind in UPLOAD_COLUMNS:
         idx = F.array_position("names", name)
         cell = F.when(idx > 0, F.element_at("fields", idx.cast("int")))
         cols.append(_number(cell, kind).alias(out))
-    rows = good.select("upload_id", "line_no", key_text.try_cast("long").alias("row_key"), *cols)
-    quarantine = status.filter(~F.col("blank") & F.col("reason").isNotNull()).select(
-        "upload_id", "line_no", "line", "reason")
+    rows = good.select(*ids, key_text.try_cast("long").alias("row_key"), *cols)
+    quarantine = status.filter(~F.col("blank") & F.col("reason").isNotNull()).select(*ids, "line", "reason")
     return rows, quarantine, status
 
 
+def parse_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(typed rows, quarantine, data lines with status) of the uploads."""
+    headers, data = split_uploads(uploads)
+    return bind_lines(data.join(headers, "upload_id", "left"), ["upload_id", "line_no"])
+
+
+def read_scored_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(files, typed rows, quarantine) of a folder of delimited scored files.
+
+    `files` lists every file but those without a byte; rows and quarantined
+    lines name theirs in `file`. Large files are split over tasks: a file's header is the
+    first line of its first split, and binds the columns of all its lines by
+    name. Later lines that repeat the header are skipped.
+    """
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begins"),
+        F.col("value").alias("line"), _strip_cr(F.col("value")).alias("text"))
+    headers = (text.where("begins = 0").withColumn("at", F.monotonically_increasing_id())
+               .groupBy("file").agg(F.min_by("text", "at").alias("header"))
+               .withColumn("names", F.transform(F.split("header", ";"), lambda s: F.trim(s))))
+    lines = text.join(headers, "file").where("text <> header").select(
+        "file", "line", "names", F.split("text", ";").alias("fields"), (F.trim("text") == "").alias("blank"))
+    rows, quarantine, _ = bind_lines(lines, ["file"])
+    return headers.select("file"), rows, quarantine
+
+
 def cell_problems(uploads: DataFrame) -> DataFrame:
     """Per upload: sentinel cells and non-numeric cells among good lines."""
     headers, data = split_uploads(uploads)
