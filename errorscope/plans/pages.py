@@ -25,6 +25,7 @@ from errorscope.plans import (
     risk,
     scored,
     stress,
+    tuning,
 )
 from errorscope.plans.context import AuditContext
 from errorscope.plans.linear import waterfall
@@ -116,7 +117,7 @@ ASSESSMENT = {
     "error_driver_importance": models.error_driver_importance,
     "regressor_leaderboard": challengers.regressor_leaderboard,
     "logged_model_leaderboard": leaderboard.logged_model_leaderboard,
-    "tune_model": challengers.tune_model,
+    "tune_model": tuning.tune_model,
     "compare_models": leaderboard.compare_models,
     "variance_inflation": collinearity.variance_inflation,
     "correlation_matrix": collinearity.correlation_matrix,

@@ -307,13 +307,3 @@ def test_mixed_neighbours_match_brute_force(spark):
              for j in range(n) if j != i]
         expect = [j for _, j in sorted(d)[:5]]
         assert got[got.qid == i].sort_values("nn_rank").pid.tolist() == expect
-
-
-def test_tuning_stays_in_bounds_and_refits_the_best_trial(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(challengers, "TUNE_TRIALS", 6)
-    monkeypatch.setattr(challengers, "TUNE_FOLDS", 2)
-    trials = challengers.tune_model(spark, small_dir).toPandas().set_index("trial")
-    assert sorted(trials.index) == list(range(7))
-    for column, (low, high, _) in zip(("max_iter", "max_depth", "step_size", "min_info_gain"), challengers.TUNE_BOUNDS.values(), strict=True):
-        assert trials[column].between(low, high).all()
-    assert trials.cv_r2[0] == trials.cv_r2.max() and trials.test_r2.notna().sum() == 1

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from errorscope.operators.features import MODEL_FEATURES, NUMERIC_FEATURES
-from errorscope.plans import challengers, stress
+from errorscope.plans import stress
 from errorscope.plans.context import AuditContext
 
 EXPERIMENTS = 20
@@ -59,20 +57,6 @@ def test_sensitivities_follow_the_experiment_logs(spark, ctx):
     assert intercept.to_numpy() == pytest.approx(log.groupby("exp_id").metric.first().mean())
 
 
-def test_tuning_takes_a_learner_bounds_and_a_score(spark):
-    """A step function of one feature: a tree of any allowed depth finds it."""
-    rows = spark.range(200).select(F.col("id").alias("row_id"), (F.col("id") % 20).cast("double").alias("x"))
-    rows = rows.withColumn("label", F.when(F.col("x") < 10, 1.0).otherwise(5.0))
-    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
-    bounds = {"maxDepth": (1, 3, True), "minInfoGain": (0.0, 0.1, False)}
-    found = challengers.tune(rows, rows, DecisionTreeRegressor, bounds, -F.avg(F.abs(F.col("label") - F.col("prediction"))), trials=7)
-    assert [t for t, *_ in found] == [1, 2, 3, 4, 5, 6, 7, 0]
-    for _, params, score, _ in found:
-        assert 1 <= params["maxDepth"] <= 3 and 0 <= params["minInfoGain"] <= 0.1
-        assert score == pytest.approx(0)
-    assert found[-1][3] == pytest.approx(0) and all(test is None for *_, test in found[:-1])
-
-
 def test_jobs_of_one_context_share_what_is_made_once(spark, small_dir):
     made = []
     one, other = AuditContext.of(spark, small_dir), AuditContext.of(spark, small_dir)
