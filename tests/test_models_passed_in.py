@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from errorscope.operators.features import MODEL_FEATURES, NUMERIC_FEATURES
-from errorscope.plans import stress
+from errorscope.plans import linear, stress
 from errorscope.plans.context import AuditContext
 
 EXPERIMENTS = 20
@@ -57,6 +57,27 @@ def test_sensitivities_follow_the_experiment_logs(spark, ctx):
     assert intercept.to_numpy() == pytest.approx(log.groupby("exp_id").metric.first().mean())
 
 
+def test_every_model_goes_through_the_same_damage(spark, ctx):
+    found = stress.model_robustness(spark, ctx, EXPERIMENTS).toPandas().set_index(["damage", "metric", "model_name"])
+    scores = linear.score_models(spark, ctx).toPandas().set_index("model_name")
+    assert len(found) == 2 * 3 * len(scores)
+    for damage, test in ("missing", stress.missing_stress_test), ("outlier", stress.outlier_stress_test):
+        for metric in "mae", "mape":
+            assert found.loc[damage, metric].clean.to_dict() == pytest.approx(scores[metric].to_dict())
+        runs = test(spark, ctx, EXPERIMENTS).toPandas().groupby("exp_id").metric.first()
+        of_ridge = found.loc[damage, "mape", stress.STRESS_MODEL]
+        assert (of_ridge.mean_damaged, of_ridge.worst_damaged) == pytest.approx((runs.mean(), runs.max()))
+        ranked = found.loc[damage, "rmse"].sort_values("rank")
+        assert ranked["rank"].tolist() == list(range(1, len(scores) + 1)) and ranked.increase.is_monotonic_increasing
+
+
+def test_robustness_takes_models_and_metrics(spark, ctx):
+    """A constant model errs alike on every copy."""
+    found = stress.model_robustness(spark, ctx, 5, {"ten": lambda rows: rows.withColumn("prediction", F.lit(10.0))},
+                                    {"worst": lambda y, p: F.max(F.abs(y - p))}).toPandas()
+    assert len(found) == 2 and (found.increase == 0).all() and (found.clean > 0).all()
+
+
 def test_jobs_of_one_context_share_what_is_made_once(spark, small_dir):
     made = []
     one, other = AuditContext.of(spark, small_dir), AuditContext.of(spark, small_dir)
