@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,10 +183,15 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     shared = _ranks_of(encoded, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: data for data, rank in read_ranks(shared.value).items()}.__getitem__
+        token = {rank: data for data, rank in read_ranks(shared.value).items()}
+        tokens = pa.array([token.get(rank, b"") for rank in range(max(token) + 1)])
         for part in _slices(batches):
-            texts = [b"".join(map(token, ids or ())) for ids in part.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "content"])
+            ids = part.column("ids")
+            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
+            found = tokens.take(pc.list_flatten(ids))  # the bytes of all tokens lie one after the other
+            starts = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1)[ends]
+            content = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(starts), found.buffers()[2]])
+            yield pa.RecordBatch.from_arrays([*part.columns, content], [*part.schema.names, "content"])
 
     fields = [f for f in encoded.schema.fields if f.name != "content"]
     return encoded.select(*[f.name for f in fields]).mapInArrow(
