@@ -243,7 +243,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
-    """The documents, all columns, without those that hold a benchmark passage."""
+    """The documents, all columns, without those that hold a benchmark passage.
+
+    Null texts hold none and stay; of repeated rows all go or all stay.
+    """
     leaks = find_passages(docs, benchmark, width).where(F.size("spans") > 0).select("doc_id")
     return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
 

@@ -142,8 +142,8 @@ def has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """(doc_id, lang_pred, score) for each whole text.
+def identify(docs: DataFrame, trees: ContextTrees, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns `keep`, lang_pred and score for each whole text.
 
     `score` is the predicted language's probability when each language is as
     likely beforehand and a word counts as one observation. A text that is null
@@ -159,7 +159,7 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [(t or b"").split(b" ") for t in part.column("text").cast(pa.binary()).to_pylist()]
+                texts = [(t or b"").split(b" ") for t in part.column(part.num_columns - 2).cast(pa.binary()).to_pylist()]
                 if len(number) > REMEMBERED:
                     number, bits = {}, bits[:0]
                 new = list({w for words in texts for w in words if w not in number})
@@ -167,7 +167,7 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
                     number.update(zip(new, range(len(number), len(number) + len(new)), strict=True))
                     bits = np.concatenate([bits, trees.word_bits(new)])
                 lang, score = [], []
-                for words, letters in zip(texts, part.column("letters").to_pylist(), strict=True):
+                for words, letters in zip(texts, part.column(part.num_columns - 1).to_pylist(), strict=True):
                     if not letters or not trees.languages:
                         lang.append(UNDETERMINED)
                         score.append(0.0)
@@ -177,14 +177,29 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
                     lang.append(trees.languages[best])
                     score.append(float(1 / np.exp2((total[best] - total) / len(words)).sum()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(lang, pa.string()), pa.array(score, pa.float64())],
-                    ["doc_id", "lang_pred", "score"])
+                    [*part.columns[:len(keep)], pa.array(lang, pa.string()), pa.array(score, pa.float64())],
+                    [*keep, "lang_pred", "score"])
 
-    texts = docs.select("doc_id", "text", has_letter().alias("letters"))
-    return texts.mapInArrow(run, StructType([texts.schema["doc_id"], StructField("lang_pred", StringType()),
+    texts = docs.select(*keep, F.col("text").alias("_text"), has_letter().alias("_letters"))
+    return texts.mapInArrow(run, StructType([*[texts.schema[c] for c in keep], StructField("lang_pred", StringType()),
                                              StructField("score", DoubleType())]))
 
 
+def in_languages(docs: DataFrame, trees: ContextTrees, languages: Sequence[str] | None = None) -> DataFrame:
+    """The documents, all columns but any `lang_pred` and `score`, that are in one of `languages`, by default any
+    learned one; `lang` then holds the predicted language.
+
+    Null texts and texts without a letter are in no language. Where no language
+    was learned, every other document stays as it is.
+    """
+    if not trees.languages:
+        return docs.where(has_letter())
+    others = [c for c in docs.columns if c not in ("lang", "lang_pred", "score")]
+    found = identify(docs, trees, others)
+    found = found.where(F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(list(languages)))
+    return found.select(*[F.col("lang_pred").alias("lang") if c == "lang" else c for c in docs.columns if c in ("lang", *others)])
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each document, learned from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
