@@ -7,6 +7,7 @@ Parquet to the shared folder, so a lost executor costs a re-read of one stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,18 @@ from errorscope.session import checkpoint_dir
 from errorscope.sources.tables import read_table
 
 
-def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no language: null texts and texts without a letter.
-
-    A corpus without language labels teaches no language, so only these two are looked for.
-    """
-    trees = language_id.fit(docs.where(~language_id.held_out()))
-    if not trees.languages:
-        return docs.where(language_id.has_letter())
-    found = language_id.identify(docs, trees)
-    rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id")
-    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
+def known_language(spark: SparkSession, docs: DataFrame, data_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Keeps documents in the wanted languages, by default all that the corpus
+    labels, and writes the language found into `lang`."""
+    return language_id.in_languages(docs, language_id.fit(docs.where(~language_id.held_out())), languages)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leaves each repeated line in one document."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Leaves each repeated line in one document, and counts the characters anew."""
+    left = line_dedup.drop_repeated_lines(docs)
+    if "n_chars" not in docs.columns:
+        return left
+    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from errorscope.operators.features import NUMERIC_FEATURES
 from errorscope.operators.neighbours import nearest_neighbours
 from errorscope.operators.trees import expected_value, load_gbt, shap_matrix
 from errorscope.plans import (
-    challengers,
     collinearity,
     distributions,
     features,
