@@ -42,26 +42,37 @@ BYTES_AT_A_TIME = 1_000_000
 SEPARATOR = b"\xff"
 
 
-def merge_all(pieces: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
+def byte_ranks(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of single bytes, 0 where there is none, and of pairs of bytes, -1 where there is none."""
+    single, double = np.zeros(256, np.int64), np.full((256, 256), -1)
+    for a in range(256):
+        single[a] = ranks.get(bytes([a]), 0)
+        double[a] = [ranks.get(bytes([a, b]), -1) for b in range(256)]
+    return single, double
+
+
+def merge_all(pieces: list[bytes], ranks: dict[bytes, int], first_ranks: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
     """Token ids (as 32-bit integers) of each pre-token.
 
     All pre-tokens share one queue. Between them stands `SEPARATOR`, which no
-    token of `ranks` holds, so none is merged with its neighbour.
+    token of `ranks` holds, so none is merged with its neighbour. `first_ranks`
+    are the `byte_ranks` of `ranks`.
     """
     text, rank_of = SEPARATOR + SEPARATOR.join(pieces) + SEPARATOR, ranks.get
     after, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))  # starts of the neighbouring tokens
-    single = [rank_of(bytes([b]), 0) for b in range(256)]
-    ids = [single[b] for b in text]  # of the token that starts here; -1 inside a token
-    pair_rank = [rank_of(text[i:i + 2]) for i in range(len(text))]  # of the token that starts here with the next one
-    buckets, groups, bits = {}, 0, {}
-    for i, r in enumerate(pair_rank):
-        if r is not None:
-            if r in buckets:
-                buckets[r].append(i)
-            else:
-                buckets[r] = [i]
-                bits[r >> 8] = bits.get(r >> 8, 0) | 1 << (r & 255)
-                groups |= 1 << (r >> 8)
+    single, double = first_ranks
+    data = np.frombuffer(text, np.uint8)
+    ids = single[data].tolist()  # of the token that starts here; -1 inside a token
+    of_pair = np.append(double[data[:-1], data[1:]], -1)
+    pair_rank = of_pair.tolist()  # of the token that starts here with the next one
+    places = np.flatnonzero(of_pair >= 0)
+    places = places[np.argsort(of_pair[places], kind="stable")]
+    used, begins = np.unique(of_pair[places], return_index=True)
+    buckets = dict(zip(used.tolist(), (part.tolist() for part in np.split(places, begins[1:])), strict=False))
+    groups, bits = 0, {}
+    for r in buckets:
+        bits[r >> 8] = bits.get(r >> 8, 0) | 1 << (r & 255)
+        groups |= 1 << (r >> 8)
     while groups:
         group = (groups & -groups).bit_length() - 1
         used = bits[group]
@@ -75,7 +86,7 @@ def merge_all(pieces: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
             gone, left = after[i], before[i]
             after[i] = end = after[gone]
             before[end] = i
-            ids[i], ids[gone], pair_rank[gone] = rank, -1, None
+            ids[i], ids[gone], pair_rank[gone] = rank, -1, -1
             pair_rank[i] = right_rank = rank_of(text[i:after[end]])
             pair_rank[left] = left_rank = rank_of(text[left:end])
             for place, r in (i, right_rank), (left, left_rank):
@@ -105,6 +116,7 @@ class Pretokens(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = {token: rank for token, rank in ranks.items() if SEPARATOR not in token}
+        self.first_ranks = byte_ranks(self.ranks)
 
     def learn(self, pieces: set[str]) -> None:
         """Adds the pre-tokens that are new."""
@@ -123,10 +135,10 @@ class Pretokens(dict):
             waiting.append(data)
             size += len(data)
             if size >= BYTES_AT_A_TIME:
-                self.update(zip(names, merge_all(waiting, self.ranks), strict=True))
+                self.update(zip(names, merge_all(waiting, self.ranks, self.first_ranks), strict=True))
                 names, waiting, size = [], [], 0
         if waiting:
-            self.update(zip(names, merge_all(waiting, self.ranks), strict=True))
+            self.update(zip(names, merge_all(waiting, self.ranks, self.first_ranks), strict=True))
 
 
 @lru_cache(maxsize=2)

@@ -1,6 +1,5 @@
 """Held-out accuracy of the learned models, passage search against brute force, and tool calls."""
 
-import os
 import re
 import string
 
