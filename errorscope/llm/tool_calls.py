@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from math import isfinite
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,15 +21,47 @@ from errorscope.llm.common import cut_lineage
 KINDS = {"string": str, "object": dict, "array": list, "boolean": bool, "null": type(None), "integer": int, "number": (int, float)}
 
 
+def is_kind(value, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return kind in KINDS and isinstance(value, KINDS[kind])
+
+
+def finite(number: str) -> float:
+    """The number, unless it is none or too large to be written again."""
+    value = float(number)
+    if not isfinite(value):
+        raise ValueError(number)
+    return value
+
+
+def checked_arguments(text: str | None, schema: dict) -> tuple[object, str | None]:
+    """The parsed arguments and their first problem. Arguments that cannot be
+    parsed, or not be written as JSON again, stay text."""
+    try:
+        value = json.loads(text or "", parse_float=finite, parse_constant=finite)
+        problem = next(violations(value, schema), None)
+        canonical_json(value).encode()
+        return value, problem
+    except RecursionError:
+        return text, "arguments are nested too deeply"
+    except UnicodeEncodeError:
+        return text, "arguments hold half a character"
+    except ValueError:
+        return text, "arguments are not JSON"
+
+
 def violations(value, schema: dict, at: str = "$") -> Iterator[str]:
     """What in a parsed JSON value contradicts the schema.
 
-    Knows type, enum, required, properties, additionalProperties (true or
-    false), items, minimum, maximum and maxLength.
+    Knows type (one or a list), enum, required, properties, additionalProperties
+    (true or false), items, minimum, maximum and maxLength. No value is of a type
+    that JSON schemas don't have.
     """
-    kind = schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        yield f"{at} is not of type {kind}"
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_kind(value, kind) for kind in kinds):
+        yield f"{at} is not of type {' or '.join(kinds)}"
         return
     if "enum" in schema and value not in schema["enum"]:
         yield f"{at} is not an allowed value"
@@ -101,11 +134,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         elif row["name"] not in schemas:
             problem = "unknown tool"
         else:
-            try:
-                arguments = json.loads(arguments or "")
-                problem = next(violations(arguments, schemas[row["name"]]), None)
-            except ValueError:
-                problem = "arguments are not JSON"
+            arguments, problem = checked_arguments(arguments, schemas[row["name"]])
             if problem is None and row["level"] is None:
                 problem = "uses a call that never ends"
             elif problem is None and row["content"] is None:
