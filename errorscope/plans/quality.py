@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from errorscope.operators.labels import current_labels, first_labels
 from errorscope.operators.predictions import current_predictions, nan_to_null
 from errorscope.plans.context import CURRENT_LABELS_SQL, CURRENT_PREDICTIONS_SQL, SCORED_SQL, AuditContext
+from errorscope.plans.scored import REGRESSION_RESIDUALS_SQL, regression_residuals
+from errorscope.session import materialize
 
 ONE_DAY_MICROS = 86_400_000_000
 
@@ -131,6 +133,27 @@ def label_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg
 
 
+def suspect_labels(spark: SparkSession, data_dir: str, min_models: int = 3) -> DataFrame:
+    """Vehicles whose label contradicts what the logged models agree on, to be
+    measured again.
+
+    Each model's residual is centred and scaled by that model's own errors. The
+    medians over the models of a vehicle say what label they expect and how far
+    the recorded one is off. Rows that fewer than `min_models` predicted are left out.
+    """
+    rows = materialize(regression_residuals(spark, data_dir).select("model_name", "row_id", "y", "prediction", "res"))
+    usual = rows.groupBy("model_name").agg(F.avg("res").alias("bias"), F.stddev_pop("res").alias("sd")).where("sd > 0")
+    z = (F.col("res") - F.col("bias")) / F.col("sd")
+    judged = rows.join(F.broadcast(usual), "model_name").select(
+        "row_id", "y", z.alias("z"), (F.col("prediction") + F.col("bias")).alias("expected"))
+    found = judged.groupBy("row_id").agg(
+        F.first("y").alias("y"), F.count(F.lit(1)).alias("n_models"), F.median("expected").alias("expected"),
+        F.median("z").alias("score"), F.collect_list("z").alias("zs")).where(F.col("n_models") >= min_models)
+    same = F.size(F.filter("zs", lambda x: F.signum(x) == F.signum("score")))
+    return found.select("row_id", "y", "n_models", "expected", "score",
+                        F.when(F.col("score") != 0, same / F.col("n_models")).alias("agreement"))
+
+
 # Checks in DuckDB SQL.
 
 LATEST_LABELS_UPSERT_SQL = f"WITH {CURRENT_LABELS_SQL} SELECT * FROM current_labels"
@@ -189,3 +212,11 @@ c AS (
   UNION ALL SELECT 'split', count_if(split IS NULL), count_if(trim(split) = '?') FROM f
   UNION ALL SELECT 'loaded_at', count_if(loaded_at IS NULL), 0 FROM f)
 SELECT column_name, n, n_null, n_sentinel::BIGINT AS n_sentinel, (n_null + n_sentinel) / n AS fraction_missing FROM c, n"""
+
+SUSPECT_LABELS_SQL = f"""WITH r AS ({REGRESSION_RESIDUALS_SQL}),
+m AS (SELECT model_name, avg(res) AS bias, stddev_pop(res) AS sd FROM r GROUP BY model_name),
+z AS (SELECT row_id, y, prediction + bias AS e, (res - bias) / sd AS z FROM r JOIN m USING (model_name) WHERE sd > 0),
+s AS (SELECT row_id, any_value(y) AS y, count(*) AS n_models, median(e) AS expected, median(z) AS score FROM z GROUP BY row_id)
+SELECT s.row_id, any_value(s.y) AS y, any_value(n_models) AS n_models, any_value(expected) AS expected, any_value(score) AS score,
+       CASE WHEN any_value(score) <> 0 THEN avg((sign(z) = sign(score))::INTEGER) END AS agreement
+FROM s JOIN z USING (row_id) WHERE n_models >= 3 GROUP BY s.row_id"""
