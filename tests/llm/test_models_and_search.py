@@ -82,6 +82,23 @@ def test_quality_is_learned_from_whole_texts(spark):
     assert score[0] > 0.9 and score[1] < 0.1
 
 
+def test_quality_tells_words_apart():
+    """Texts made up of the same marks and lengths of words, but of other words."""
+    rng = np.random.default_rng(0)
+    words = {1: b"night green apple river stone".split(), 0: b"table paper apple river stone".split()}
+    texts = [(b" ".join(rng.choice(words[i % 2], 60)), i % 2) for i in range(300)]
+    model = quality.fit([quality.training_passages(t) for t, _ in texts[:200]], [label for _, label in texts[:200]])
+    assert all((model.score(t) >= 0.5) == label for t, label in texts[200:])
+
+
+def test_quality_of_a_text_in_blocks(monkeypatch):
+    model = quality.fit([quality.training_passages(t.encode()) for t in (BASE, "!!! ###")], [1, 0])
+    whole = model.score(LONG.encode())
+    monkeypatch.setattr(quality, "BLOCK", 2)
+    assert model.score(LONG.encode()) == pytest.approx(whole, abs=0.01)
+    assert 0 <= model.score(b"") <= 1
+
+
 def test_scores_without_labels(spark):
     model = quality.fit_on_sample(documents(spark).select("doc_id", "text"), spark.createDataFrame([], "doc_id long, quality int"))
     assert {r["score"] for r in quality.score_quality(documents(spark), model).collect()} == {0.5}
