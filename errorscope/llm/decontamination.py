@@ -10,9 +10,11 @@ a window occurs.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from errorscope.llm.common import cut_lineage
 from errorscope.sources.tables import read_table
 
 WINDOW = 10
@@ -36,6 +39,10 @@ _WORDS = re.compile(rb"[0-9a-z\x80-\xff]")
 WORD_BYTES = bytes(b if _WORDS.match(bytes([b])) else 32 for b in bytes(range(256)).lower())
 
 
+#: The same words in a text that is not yet in bytes or lower case.
+ITEM_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
+
 def split_words(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
@@ -63,7 +70,7 @@ class Windows:
             ids = [numbers.setdefault(w, len(numbers) + 2) for w in split_words(text)]
             for i in range(max(len(ids) - width, 0) + 1 if ids else 0):
                 found.setdefault(tuple(ids[i:i + width]), set()).add(item)
-        words = np.full((len(found), width), -1)
+        words = np.full((len(found), width), -1, np.int32)
         for row, window in zip(words, found, strict=True):
             row[width - len(window):] = window
         return cls(numbers, words, np.array([len(w) for w in found], np.int64), [sorted(x) for x in found.values()])
@@ -176,16 +183,21 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def item_blocks(benchmark: DataFrame, width: int) -> Iterator[Windows]:
-    """The benchmark's windows in blocks of bounded size."""
-    block, n = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").toLocalIterator():
-        text = row["text"].encode()
-        block.append((row["item_id"] or "", text))
-        n += len(split_words(text))
-        if n >= ITEM_WORDS:
-            yield Windows.of(block, width)
-            block, n = [], 0
-    yield Windows.of(block, width)
+    """The benchmark's windows in blocks of about ITEM_WORDS words.
+
+    Spark deals the items out evenly, a task builds the windows of each block, and
+    the blocks wait in the shared folder. The driver holds one of them at a time.
+    """
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text IS NOT NULL")
+    n_words = items.agg(F.sum(F.regexp_count("text", F.lit(ITEM_WORD)))).first()[0] or 0
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = [(item, text.encode()) for batch in batches for item, text in zip(*batch.to_pydict().values(), strict=True)]
+        if block:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(Windows.of(block, width))], pa.binary())], ["windows"])
+
+    blocks = cut_lineage(items.repartition(max(1, ceil(n_words / ITEM_WORDS))).mapInArrow(build, "windows binary"))
+    yield from (pickle.loads(row["windows"]) for row in blocks.toLocalIterator())
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
@@ -233,7 +245,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
         return run
 
     blocks = item_blocks(benchmark, width)
-    windows = next(blocks)
+    windows = next(blocks, None) or Windows.of([], width)
     while windows:
         following = next(blocks, None)
         schema = with_text if following else result  # another pass needs the texts again
