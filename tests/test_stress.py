@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from errorscope.functions.hashing import keyed_uniform, keyed_uniforms, text_columns
 from errorscope.operators.features import MODEL_FEATURES, NUMERIC_FEATURES
-from errorscope.operators.stress import damaged_cells, experiment_rates, with_damage
+from errorscope.operators.stress import damaged_cells, experiment_rates, undamaged_counts, with_damage
+from errorscope.plans.stress import _fills
 
 
 def vehicles(spark, n: int):
@@ -41,3 +42,25 @@ def test_outliers_strike_the_cells_that_the_hash_names(spark):
     struck = found[found.hit]
     assert (struck.band_weight == struck.band).all() and struck.new_weight.to_numpy() == pytest.approx(struck.new.to_numpy())
     assert found[~found.hit][["band_weight", "new_weight"]].isna().all(axis=None)
+
+
+@pytest.mark.parametrize("removed", [False, True])
+def test_fills_are_exact_though_few_values_are_counted_apart(spark, removed):
+    """Against NumPy; also where all small values are lost, so that the median lies far from that of all rows."""
+    features = vehicles(spark, 3000).toPandas()
+    damage = np.random.default_rng(1).integers(0, 128, (3000, 5))
+    if removed:
+        damage[features.weight < 800, 0] = 127
+    features["damage"] = damage.tolist()
+    rows = spark.createDataFrame(features).withColumn("damage", F.col("damage").cast("array<smallint>"))
+    fills = _fills(rows, 3000).toPandas().set_index("exp_id")
+    for i, f in enumerate(MODEL_FEATURES):
+        for e in range(5):
+            left = features[f][damage[:, e] >> i & 1 == 0]
+            assert fills.loc[e + 1, f"fill_{f}"] == (left.median() if f in NUMERIC_FEATURES else left.mode()[0])
+
+
+def test_values_outside_a_span_are_counted_together(spark):
+    rows = vehicles(spark, 2000).withColumn("damage", F.array(F.lit(0).cast("smallint"))).coalesce(1)
+    counts = undamaged_counts(rows, ["weight"], {"weight": (490.0, 510.0)}).toPandas()
+    assert counts.c.sum() == 2000 and len(counts) <= 23
