@@ -1,8 +1,9 @@
 """Daily error figures per model, kept current while predictions and labels
 stream in, including late rows, re-scores and corrected labels.
 
-Both sources are read as one stream of events, keyed by row_id. The state of a
-row is its current label and each model's current prediction. An event that
+Both sources are read as one stream of events. The state of a row is its
+current label and each model's current prediction; rows are held in groups by a
+hash of row_id, as each group that a batch touches costs a call. An event that
 changes them gives back the pairs of prediction and label that counted until
 now (sign -1) and hands out those that count from now on (sign +1). A batch adds
 these to the sums per model and day that the batch before it left, so no batch
@@ -44,6 +45,7 @@ TARGETS_SCHEMA = T.StructType([
     T.StructField("recorded_at", T.TimestampType()),
 ])
 ONE_DAY_MICROS = 86_400_000_000
+ROW_GROUPS = 2**16
 SUMS = ("n", "abs_err", "sq_err", "rel_err", "n_nonzero", "n_over", "n_late")
 
 # Stands for a missing time or id: it orders before every other.
@@ -81,25 +83,33 @@ def daily_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def changed_pairs(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Applies the events of one row_id to its state, whatever their order."""
-    label, current = json.loads(state.get[0]) if state.exists else ([NEVER, False, 0.0], {})
-    old_label, old = label, dict(current)
+    """Applies the events of a group of rows to its state, whatever their order."""
+    held = json.loads(state.get[0]) if state.exists else {}
+    touched = {}
     for events in batches:
-        columns = events[["model_name", "at", "pred_id", "value", "received"]]
-        for model, at, pred_id, value, received in columns.itertuples(index=False, name=None):
+        columns = events[["row_id", "model_name", "at", "pred_id", "value", "received"]]
+        for row_id, model, at, pred_id, value, received in columns.itertuples(index=False, name=None):
+            row = str(row_id)
+            if row not in touched:
+                label, current = held.get(row, ([NEVER, False, 0.0], {}))
+                touched[row] = label, current
+                held[row] = [label, dict(current)]
             known = not pd.isna(value)
+            current = held[row][1]
             if model == LABEL:
-                label = max(label, [int(at), known, float(value) if known else 0.0])
+                held[row][0] = max(held[row][0], [int(at), known, float(value) if known else 0.0])
             elif model not in current or [at, pred_id] > current[model][:2]:
                 current[model] = [int(at), int(pred_id), float(value) if known else None, int(received)]
-    state.update((json.dumps([label, current]),))
+    state.update((json.dumps(held),))
     rows = []
-    for model, new in current.items():
-        before = old.get(model)
-        if before != new or old_label != label:
-            for sign, (_, has_label, mpg), pair in (-1, old_label, before), (1, label, new):
-                if pair and has_label and pair[2] is not None:
-                    rows.append((model, pair[2], mpg, pair[0], pair[3], sign))
+    for row, (old_label, old) in touched.items():
+        label, current = held[row]
+        for model, new in current.items():
+            before = old.get(model)
+            if before != new or old_label != label:
+                for sign, (_, has_label, mpg), pair in (-1, old_label, before), (1, label, new):
+                    if pair and has_label and pair[2] is not None:
+                        rows.append((model, pair[2], mpg, pair[0], pair[3], sign))
     yield pd.DataFrame(rows, columns=["model_name", "prediction", "mpg", "scored", "received", "sign"])
 
 
@@ -147,7 +157,8 @@ def run_error_monitor(spark: SparkSession, log_source: str, label_source: str, m
         daily.write.mode("overwrite").parquet(f"{state_dir}/daily/batch={batch_id}")
 
     events = _events(read(log_source, LOG_SCHEMA), read(label_source, TARGETS_SCHEMA), models)
-    pairs = events.groupBy("row_id").applyInPandasWithState(
+    events = events.withColumn("row_group", F.pmod(F.xxhash64("row_id"), F.lit(ROW_GROUPS)))
+    pairs = events.groupBy("row_group").applyInPandasWithState(
         changed_pairs, PAIRS, "held string", "append", GroupStateTimeout.NoTimeout)
     (pairs.writeStream.foreachBatch(add).outputMode("append").option("checkpointLocation", f"{state_dir}/stream_checkpoint")
      .trigger(availableNow=True).start().awaitTermination())

@@ -84,3 +84,27 @@ def test_label_and_prediction_upserts_match_one_pass(spark, small_dir):
     quarantined = spark.read.parquet(os.path.join(work, "pstate", "quarantine")).select("model_name").distinct()
     assert {r.model_name for r in quarantined.collect()} <= set(
         r.model_name for r in ctx.tables.log.select("model_name").distinct().collect()) - set(registered)
+
+
+def test_one_call_applies_the_events_of_many_rows():
+    """Made-up events of two rows that share a state: a later score and a corrected label replace their pairs."""
+    import pandas as pd
+
+    from errorscope.streaming.monitor import LABEL, NEVER, changed_pairs
+
+    class Held:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def apply(*events):
+        columns = ["row_id", "model_name", "at", "pred_id", "value", "received"]
+        found = next(changed_pairs((0,), iter([pd.DataFrame(events, columns=columns)]), held))
+        return sorted(found[["model_name", "prediction", "mpg", "sign"]].itertuples(index=False, name=None))
+
+    held = Held()
+    assert apply((1, "m", 5, 1, 20.0, 6), (2, "m", 5, 2, 30.0, 6), (1, LABEL, 1, NEVER, 21.0, NEVER),
+                 (2, LABEL, 1, NEVER, 31.0, NEVER)) == [("m", 20.0, 21.0, 1), ("m", 30.0, 31.0, 1)]
+    assert apply((1, "m", 7, 3, 22.0, 8)) == [("m", 20.0, 21.0, -1), ("m", 22.0, 21.0, 1)]
+    assert apply((2, LABEL, 2, NEVER, 33.0, NEVER)) == [("m", 30.0, 31.0, -1), ("m", 30.0, 33.0, 1)]
