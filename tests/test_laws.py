@@ -71,6 +71,33 @@ def test_silhouette_matches_brute_force(spark):
         assert got[i] == pytest.approx((b - a) / max(a, b), abs=1e-9)
 
 
+def test_silhouettes_of_copies_are_equal_under_several_clusterings(spark):
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.normal(0, 1, (60, 2)), 3, axis=0)
+    two, three = (x[:, 0] > 0).astype(int), np.digitize(x[:, 1], [-0.5, 0.5])
+    df = spark.createDataFrame([(i, int(a), int(b), *map(float, v)) for i, (a, b, v) in enumerate(zip(two, three, x))],
+                               "row_id long, two int, three int, f1 double, f2 double")
+    got = clustering.silhouettes_of(df, ["f1", "f2"], {"two": 2, "three": 3}).orderBy("row_id").toPandas()
+    dist = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    for name, labels in (("two", two), ("three", three)):
+        values = [r["silhouette"] for r in got[name]]
+        for i in range(len(x)):
+            a = dist[i, labels == labels[i]].sum() / ((labels == labels[i]).sum() - 1)
+            b = min(dist[i, labels == c].mean() for c in set(labels) - {labels[i]})
+            assert values[i] == pytest.approx((b - a) / max(a, b), abs=1e-9)
+        assert values[0::3] == values[1::3] == values[2::3]
+
+
+def test_kmeans_from_several_starts_is_as_from_each(spark):
+    rng = np.random.default_rng(7)
+    df = spark.createDataFrame([tuple(map(float, v)) for v in rng.normal(0, 1, (200, 2))], "f1 double, f2 double")
+    starts = [[[-1.0, 0.0], [1.0, 0.0]], [[0.0, -1.0], [0.0, 1.0], [1.0, 1.0]]]
+    together = clustering.lloyd_together(df, ["f1", "f2"], starts)
+    for start, (centres, wss, rounds) in zip(starts, together):
+        alone = clustering.lloyd(df, ["f1", "f2"], start)
+        assert np.allclose(centres, alone[0]) and wss == pytest.approx(alone[1]) and rounds == alone[2]
+
+
 def test_pca_components_are_centred_and_uncorrelated(spark, small_dir):
     pcs = segments.pca_projection(spark, small_dir).toPandas()
     assert abs(pcs.pc1.mean()) < 1e-9 and abs(pcs.pc2.mean()) < 1e-9
