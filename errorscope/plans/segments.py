@@ -153,10 +153,11 @@ def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squares and mean silhouette for k = 2..7."""
     ctx = AuditContext.of(spark, data_dir)
     std = clustering.standardise(high_error_rows(ctx), NUMERIC_FEATURES)
-    out = []
-    for k in SWEEP:
-        assigned, centres, wss = clustering.kmeans(std, NUMERIC_FEATURES, k, SEED)
-        sil = clustering.silhouettes(assigned, NUMERIC_FEATURES, k)
-        mean_sil = sil.agg(F.avg("silhouette")).first()[0]
-        out.append((k, wss, mean_sil))
+    rows = materialize(std)
+    seeds = clustering.seed_centres(rows, NUMERIC_FEATURES, max(SWEEP), SEED)  # the first k are those of k clusters
+    fits = dict(zip(SWEEP, clustering.lloyd_together(rows, NUMERIC_FEATURES, [seeds[:k] for k in SWEEP])))
+    assigned = rows.withColumns({f"k{k}": clustering.nearest(NUMERIC_FEATURES, fit[0]) for k, fit in fits.items()})
+    means = clustering.silhouettes_of(assigned, NUMERIC_FEATURES, {f"k{k}": k for k in SWEEP}).agg(
+        *[F.avg(f"k{k}.silhouette").alias(f"k{k}") for k in SWEEP]).first()
+    out = [(k, wss, means[f"k{k}"]) for k, (_, wss, _) in fits.items()]
     return spark.createDataFrame(out, "k int, wss double, mean_silhouette double")
