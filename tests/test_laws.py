@@ -333,3 +333,20 @@ def test_mixed_neighbours_match_brute_force(spark):
              for j in range(n) if j != i]
         expect = [j for _, j in sorted(d)[:5]]
         assert got[got.qid == i].sort_values("nn_rank").pid.tolist() == expect
+
+
+def test_neighbours_in_many_cells_match_brute_force(spark, monkeypatch):
+    from errorscope.operators import neighbour_cells
+
+    monkeypatch.setattr(neighbour_cells, "CELL_DONORS", 12)
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.integers(0, 12, (250, 2)), np.full((50, 2), 3)]).astype(float)
+    df = spark.createDataFrame([(i, *map(float, v), i % 3) for i, v in enumerate(x)], "id long, a double, b double, c int")
+    for cats, penalty in (([], 0.0), (["c"], 1.5)):
+        got = neighbour_cells.complete_neighbours(df.withColumnRenamed("id", "qid"), df.withColumnRenamed("id", "pid"),
+                                                  ["a", "b"], 4, cats, penalty).toPandas()
+        found = {q: rows.sort_values("nn_rank").pid.tolist() for q, rows in got.groupby("qid")}
+        for i in range(len(x)):
+            other = (np.arange(len(x)) % 3 != i % 3) * penalty**2
+            square = ((x - x[i]) ** 2).sum(axis=1) + other
+            assert found[i] == [j for _, j in sorted((round(s, 9), j) for j, s in enumerate(square) if j != i)[:4]]
