@@ -3,6 +3,8 @@ alignment, missing cells, and how label corrections move measured error."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,9 @@ from errorscope.session import materialize
 
 ONE_DAY_MICROS = 86_400_000_000
 
+# A task that checks the prediction log holds every prediction it reads, so it should read about this many.
+LOG_ROWS_PER_TASK = 500_000
+
 
 def latest_labels_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current label of every vehicle record, corrections applied."""
@@ -39,8 +44,10 @@ def prediction_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     final per-model sums cross the network.
     """
     ctx = AuditContext.of(spark, data_dir)
-    log = ctx.tables.log.select("model_name", "run_no", "row_id", "pred_id", "prediction", "scored_at",
-                                "received_at").repartition("row_id")
+    log = ctx.tables.log
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(log.count() / LOG_ROWS_PER_TASK))
+    log = log.select("model_name", "run_no", "row_id", "pred_id", "prediction", "scored_at",
+                     "received_at").repartition(tasks, "row_id")
     per_pred = log.groupBy("model_name", "run_no", "row_id", "pred_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.first("prediction").alias("prediction"),

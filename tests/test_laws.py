@@ -350,3 +350,13 @@ def test_neighbours_in_many_cells_match_brute_force(spark, monkeypatch):
             other = (np.arange(len(x)) % 3 != i % 3) * penalty**2
             square = ((x - x[i]) ** 2).sum(axis=1) + other
             assert found[i] == [j for _, j in sorted((round(s, 9), j) for j, s in enumerate(square) if j != i)[:4]]
+
+
+def test_log_check_spreads_its_rows_over_more_tasks_as_the_log_grows(spark, small_dir, monkeypatch):
+    from errorscope.plans import quality
+
+    expect = quality.prediction_log_quality(spark, small_dir).orderBy("model_name").collect()
+    monkeypatch.setattr(quality, "LOG_ROWS_PER_TASK", AuditContext(spark, small_dir).tables.log.count() / 37)
+    spread = quality.prediction_log_quality(spark, small_dir)
+    assert ", 37), REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
+    assert spread.orderBy("model_name").collect() == expect
