@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from errorscope.functions.hashing import keyed_uniform, keyed_uniforms, text_columns
 from errorscope.operators.features import MODEL_FEATURES, NUMERIC_FEATURES
-from errorscope.operators.stress import damaged_cells, experiment_rates, undamaged_counts, with_damage
+from errorscope.operators.linear import Term, raw_score
+from errorscope.operators.stress import (
+    damaged_cells, experiment_rates, imputed_errors, outlier_errors, struck_cells, undamaged_counts, with_damage,
+)
 from errorscope.plans.stress import _fills
 
 
@@ -64,3 +67,57 @@ def test_values_outside_a_span_are_counted_together(spark):
     rows = vehicles(spark, 2000).withColumn("damage", F.array(F.lit(0).cast("smallint"))).coalesce(1)
     counts = undamaged_counts(rows, ["weight"], {"weight": (490.0, 510.0)}).toPandas()
     assert counts.c.sum() == 2000 and len(counts) <= 23
+
+
+BANDS = {f: (-10.0, 1.0, 10.0, 1.0) for f in NUMERIC_FEATURES}
+LINEAR = {"one": [Term("intercept", 2.0, None, None), Term("weight", 0.1, "weight", None), Term("origin=1", 5.0, "origin", 1)],
+          "two": [Term("acceleration", -0.3, "acceleration", None), Term("weight=7", 1.0, "weight", 7)]}
+
+
+def errors_of_copies(copies):
+    """Sums over rows × experiments with every damaged cell in place."""
+    parts = []
+    for name, terms in LINEAR.items():
+        p, y = raw_score(terms), F.col("y")
+        parts.append(copies.groupBy("exp_id").agg(
+            F.count(p).alias("rows"), F.sum(F.abs(y - p)).alias("absolute"), F.sum((y - p) ** 2).alias("squared"),
+            F.count(F.when(y != 0, p)).alias("nonzero"), F.sum(F.when(y != 0, F.abs((y - p) / y))).alias("relative"),
+            F.count_if("hit_weight").alias("c_weight")).withColumn("model_name", F.lit(name)))
+    return parts[0].unionByName(parts[1])
+
+
+def assert_same_errors(found, copies):
+    assert "Generate" not in found._jdf.queryExecution().toString()  # no row per copy
+    key = ["model_name", "exp_id"]
+    expected = errors_of_copies(copies).toPandas().set_index(key).sort_index()
+    found = found.toPandas().set_index(key).sort_index()[expected.columns]
+    assert len(found) and found.index.equals(expected.index)
+    assert found.to_numpy(float) == pytest.approx(expected.fillna(0).to_numpy(float), rel=1e-9)
+
+
+def test_linear_models_err_on_outliers_as_on_copies_row_by_row(spark):
+    rows = vehicles(spark, 300).withColumn("y", F.pmod("row_id", F.lit(5)).cast("double"))
+    drawn = rows, experiment_rates(spark, 300, 12, NUMERIC_FEATURES, 43), NUMERIC_FEATURES, 43, BANDS
+    cells = damaged_cells(with_damage(*drawn), NUMERIC_FEATURES, outliers=True)
+    assert_same_errors(outlier_errors(*drawn, LINEAR), cells.withColumns({f: F.coalesce(f"new_{f}", f) for f in NUMERIC_FEATURES}))
+
+
+def test_linear_models_err_on_filled_cells_as_on_copies_row_by_row(spark):
+    """In one experiment no weight is left, so its rows without a weight have no prediction."""
+    rows = vehicles(spark, 300).withColumn("y", F.pmod("row_id", F.lit(5)).cast("double"))
+    rows = with_damage(rows, experiment_rates(spark, 300, 12, MODEL_FEATURES, 42), MODEL_FEATURES, 42)
+    fills = spark.range(1, 13).select(F.col("id").cast("int").alias("exp_id"), *[
+        F.when((F.lit(f) != "weight") | (F.col("id") != 3), F.col("id") % 3).cast("double").alias(f"fill_{f}") for f in MODEL_FEATURES])
+    copies = damaged_cells(rows, MODEL_FEATURES).join(fills, "exp_id").withColumns(
+        {f: F.when(F.col(f"hit_{f}"), F.col(f"fill_{f}")).otherwise(F.col(f)) for f in MODEL_FEATURES})
+    assert_same_errors(imputed_errors(rows, fills, MODEL_FEATURES, LINEAR), copies.withColumn(
+        "acceleration", F.when(F.col("weight").isNotNull(), F.col("acceleration"))))
+
+
+def test_only_damaged_cells_leave_the_tasks(spark):
+    drawn = vehicles(spark, 200), experiment_rates(spark, 200, 12, NUMERIC_FEATURES, 43), NUMERIC_FEATURES, 43, BANDS
+    found = struck_cells(*drawn)
+    assert "Generate" not in found._jdf.queryExecution().toString()
+    cells = damaged_cells(with_damage(*drawn), NUMERIC_FEATURES, outliers=True)
+    expected = [cells.where(f"hit_{f}").select("exp_id", "row_id", F.lit(f), f"band_{f}", f"new_{f}") for f in NUMERIC_FEATURES]
+    assert sorted(found.collect()) == sorted(r for part in expected for r in part.collect())
