@@ -151,6 +151,20 @@ def test_tree_shap_is_exact_and_additive(spark):
         assert base == pytest.approx(expected_value(trees), abs=1e-9)
 
 
+def test_leaves_of_deep_trees_are_attributed_together(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2000, 5))
+    y = x[:, 0] * x[:, 1] + np.abs(x[:, 2]) - x[:, 3] * x[:, 4]
+    df = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)], "a double, b double, c double, d double, e double, y double")
+    data = VectorAssembler(inputCols=["a", "b", "c", "d", "e"], outputCol="features").transform(df)
+    model = GBTRegressor(labelCol="y", maxIter=2, maxDepth=5, seed=1).fit(data)
+    trees = load_gbt(spark, model, f"{checkpoint_dir(spark)}/shap-test-{id(model)}")
+    assert all(len(t.groups.tables) * 5 <= len(t.leaves) for t in trees)
+    phi = shap_matrix(x[:3], trees)
+    for i in range(3):
+        assert np.allclose(phi[i], _brute_shapley(x[i], trees, 5)[0], atol=1e-9)
+
+
 def test_vif_matches_numpy(spark, small_dir, scored_pdf):
     got = {r.feature: r for r in collinearity.variance_inflation(spark, small_dir).collect()}
     x = scored_pdf[list(collinearity.VIF_COLUMNS)].to_numpy(dtype=float)
