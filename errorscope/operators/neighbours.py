@@ -1,28 +1,31 @@
-"""Exact k-nearest-neighbour search by grid blocking, for tables too large to
-compare every pair.
+"""Exact k-nearest-neighbour search among rows with missing values, for tables
+too large to compare every pair.
 
 Distance is the nan-Euclidean one: √(p/s · Σ d²) over the s coordinates that
 both rows have; rows sharing no coordinate rank last; ties go to the smaller
-id. Coordinates are cut into cubes of side w. For a query with present
-coordinates P_q and a donor with P_d, every shared coordinate j bounds the
-distance from below by |q_j − d_j|, so a donor outside the 3^|S| cubes around
-the query on S = P_q ∩ P_d is farther than w. Donors are indexed under
-(query pattern, S, cube) and queries probe the neighbouring cubes: an
-equi-join, no pair enumeration. A query whose k-th candidate lies within w is
-final; the others go to the next round with w doubled, until w spans every
-column's range and all sharing donors have been seen.
+id. Donors that have the same coordinates are cut into cells of about equally
+many, and each donor is stored once. A query first looks in one cell, then in
+the others that reach into the ball that its k-th neighbour there spans; a
+coordinate that it lacks keeps it out of no cell. Only the neighbours found in a
+cell leave it, never the pairs that were compared.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from errorscope.operators.neighbour_cells import BLOCK_DISTANCES, CELL_DONORS, SAMPLE_DONORS, Cells, _cut, _reached
 from errorscope.session import materialize
 
+# Queries whose cells are looked up together: one may have to visit every cell.
+BLOCK_QUERIES = 256
+
 
 def _mask(features: Sequence[str]) -> Column:
     m = F.lit(0)
@@ -31,16 +34,59 @@ def _mask(features: Sequence[str]) -> Column:
     return m
 
 
-def _offsets(mask: int, p: int) -> list[list[int]]:
-    """All offset vectors in {−1, 0, 1} on the coordinates of `mask` (0 elsewhere)."""
-    coords = [j for j in range(p) if mask >> j & 1]
-    out = []
-    for combo in itertools.product((-1, 0, 1), repeat=len(coords)):
-        v = [0] * p
-        for j, o in zip(coords, combo):
-            v[j] = o
-        out.append(v)
-    return out
+def _cells(donors: DataFrame, features: Sequence[str]) -> dict[int, Cells]:
+    """The cells of the donors by the coordinates they have, those of most donors first."""
+    counts = {r["dmask"]: r["n"] for r in donors.groupBy("dmask").agg(F.count("*").alias("n")).collect()}
+    sample = donors.sample(min(1.0, SAMPLE_DONORS / max(sum(counts.values()), 1)), seed=1).select("dmask", *features).toPandas()
+    cells, after = {}, 0
+    for mask, n in sorted(counts.items(), key=lambda item: (-item[1], item[0])):
+        x = np.nan_to_num(sample.loc[sample["dmask"] == mask, list(features)].to_numpy(float))
+        cells[mask], after = _cut(x, math.ceil(n / CELL_DONORS), after)
+    return cells
+
+
+def _visits(queries: pd.DataFrame, cells: dict[int, Cells], features: Sequence[str], first: bool) -> pd.DataFrame:
+    """Each query with the cell to look in first, or with every other cell within its `_radius`."""
+    x, mask, goal = queries[list(features)].to_numpy(float), queries["qmask"].to_numpy(), queries["_goal"].to_numpy()
+    found, waiting = [], np.ones(len(queries), bool)
+    for has, tree in cells.items():
+        shared = sum((mask & has) >> j & 1 for j in range(len(features)))
+        at = np.flatnonzero(waiting & (shared > 0) & ((goal < 0) | (has >> np.maximum(goal, 0) & 1 == 1)))
+        if first:
+            waiting[at] = False
+        radius = np.full(len(at), -1.0) if first else queries["_radius"].to_numpy()[at] / np.sqrt(len(features) / shared[at])
+        row, cell = _reached(tree, x[at], radius)
+        found.append(queries.iloc[at[row]].assign(_cell=cell))
+    visits = pd.concat(found) if found else queries.iloc[:0].assign(_cell=0)
+    return visits if first else visits[visits["_cell"] != visits["_own"]]
+
+
+def _closest(queries: pd.DataFrame, donors: pd.DataFrame, features: Sequence[str], equal_on: Sequence[str], k: int) -> pd.DataFrame:
+    """(_point, _goal, dist, _donor) of the k nearest donors of each query within a cell and its `_radius`."""
+    xq, xd = (t[list(features)].to_numpy(float) for t in (queries, donors))
+    ids, radius, out = donors["_donor"].to_numpy(), queries["_radius"].to_numpy(float), []
+    known, held = ~np.isnan(xq), np.flatnonzero(~np.isnan(xd[:1]).any(axis=0))
+    xq, step = np.nan_to_num(xq), max(1, BLOCK_DISTANCES // max(len(donors), 1))
+    for start in range(0, len(queries) if len(donors) else 0, step):
+        rows = slice(start, start + step)
+        square = np.zeros((len(xq[rows]), len(xd)))
+        for j in held:
+            part = (xq[rows, j, None] - xd[None, :, j]) ** 2
+            part[~known[rows, j]] = 0.0
+            square += part
+        square *= len(features) / known[rows][:, held].sum(axis=1)[:, None]
+        for c in equal_on:
+            square[queries[c].to_numpy()[rows, None] != donors[c].to_numpy()[None, :]] = np.inf
+        limit = np.partition(square, k - 1, axis=1)[:, k - 1] if len(xd) > k else np.full(len(square), np.inf)
+        i, j = np.nonzero((square <= limit[:, None] * (1 + 1e-12)) & (square < np.inf))
+        dist = np.sqrt(square[i, j])
+        order = np.lexsort((ids[j], dist, i))
+        i, j, dist = i[order], j[order], dist[order]
+        kept = (np.arange(len(i)) - np.searchsorted(i, i) < k) & (dist <= radius[start + i])
+        at = start + i[kept]
+        out.append(pd.DataFrame({"_point": queries["_point"].to_numpy()[at], "_goal": queries["_goal"].to_numpy()[at],
+                                 "dist": dist[kept], "_donor": ids[j[kept]]}))
+    return pd.concat(out) if out else pd.DataFrame({"_point": [], "_goal": [], "dist": [], "_donor": []})
 
 
 def nearest_neighbours(queries: DataFrame, donors: DataFrame, features: Sequence[str], k: int,
@@ -53,100 +99,60 @@ def nearest_neighbours(queries: DataFrame, donors: DataFrame, features: Sequence
     Query and donor ids share one id space: a row is never its own neighbour.
     With `equal_on`, only donors equal to the query on those columns count.
     """
-    eq = list(equal_on)
-    feats = list(features)
-    p = len(feats)
-    spark = queries.sparkSession
-    qcols = [qid, *feats] + ([target] if target else []) + eq
-    q = materialize(queries.select(*qcols).withColumn("qmask", _mask(feats)))
-    d = materialize(donors.select(pid, *feats, *eq).withColumn("dmask", _mask(feats)))
+    eq, feats = list(equal_on), list(features)
     group = [qid] + ([target] if target else [])
-
-    rng = d.agg(*[F.min(f).alias(f"mn{j}") for j, f in enumerate(feats)],
-                *[F.max(f).alias(f"mx{j}") for j, f in enumerate(feats)], F.count(F.lit(1)).alias("n")).first()
-    spans = [max((rng[f"mx{j}"] or 0) - (rng[f"mn{j}"] or 0), 0.0) for j in range(p)]
-    n = max(rng["n"], 1)
-    positive = [s for s in spans if s > 0] or [1.0]
-    volume = 1.0
-    for s in positive:
-        volume *= s
-    w = max((volume * 8.0 * k / n) ** (1.0 / len(positive)), min(positive) / 1024)
-    full = max(spans) if spans else 0.0
-
-    qmasks = sorted(r.qmask for r in q.select("qmask").distinct().collect())
-    dmasks = sorted(r.dmask for r in d.select("dmask").distinct().collect())
-    combos = sorted({(a, a & b) for a in qmasks for b in dmasks if a & b})
-    vals = F.array(*[F.col(f).cast("double") for f in feats])
-
-    def donor_present(c: Column) -> Column:
-        if not target:
-            return F.lit(True)
-        present = F.lit(False)
-        for j, f in enumerate(feats):
-            present = F.when(F.col(target) == f, F.col(f"_d{j}").isNotNull()).otherwise(present)
-        return present
-
-    results = []
-    pending = q
-    while True:
-        final = w >= full
-        width = w
-
-        def cell(x: Column) -> Column:
-            return F.floor(x / F.lit(width)).cast("long")
-
-        idx = d.select(pid, *[F.col(f).alias(f"_d{j}") for j, f in enumerate(feats)], "dmask", *eq,
-                       F.explode(F.array(*[F.lit(a) for a in qmasks])).alias("qmask"))
-        idx = idx.withColumn("smask", F.col("qmask").bitwiseAND(F.col("dmask"))).filter(F.col("smask") != 0)
-        idx = idx.withColumn("cell", F.array(*[
-            F.when(F.col("smask").bitwiseAND(F.lit(1 << j)) != 0, cell(F.col(f"_d{j}"))).otherwise(F.lit(0))
-            for j in range(p)]))
-        offsets_by_s = {}
-        for a, s in combos:
-            offsets_by_s.setdefault(s, _offsets(s, p))
-        probe_sets = F.lit(None)
-        for a in qmasks:
-            entries = []
-            for (a2, s) in combos:
-                if a2 != a:
-                    continue
-                for off in offsets_by_s[s]:
-                    entries.append(F.struct(F.lit(s).alias("smask"), F.array(*[F.lit(o) for o in off]).alias("off")))
-            arr = F.array(*entries) if entries else F.array().cast("array<struct<smask:int,off:array<int>>>")
-            probe_sets = F.when(F.col("qmask") == a, arr).otherwise(probe_sets)
-        probes = pending.select(*qcols, "qmask", F.explode(probe_sets).alias("pr")).select(
-            *qcols, "qmask", F.col("pr.smask").alias("smask"), F.col("pr.off").alias("off"))
-        probes = probes.withColumn("cell", F.array(*[
-            F.when(F.col("smask").bitwiseAND(F.lit(1 << j)) != 0, cell(F.col(feats[j])) + F.col("off")[j])
-            .otherwise(F.lit(0)) for j in range(p)]))
-        cand = probes.join(idx, ["qmask", "smask", "cell", *eq]).filter(F.col(qid) != F.col(pid))
-        cand = cand.filter(donor_present(F.col(target)) if target else F.lit(True))
-        sq = F.lit(0.0)
-        shared = F.lit(0)
-        for j, f in enumerate(feats):
-            both = F.col(f).isNotNull() & F.col(f"_d{j}").isNotNull()
-            sq = sq + F.when(both, (F.col(f) - F.col(f"_d{j}")) ** 2).otherwise(0.0)
-            shared = shared + F.when(both, 1).otherwise(0)
-        cand = cand.select(*group, pid, F.sqrt(F.lit(float(p)) / shared * sq).alias("dist"))
-        wk = Window.partitionBy(*group).orderBy(F.col("dist"), F.col(pid))
-        top = cand.withColumn("nn_rank", F.row_number().over(wk)).filter(F.col("nn_rank") <= k)
-        top = materialize(top)
-        status = top.groupBy(*group).agg(F.count(F.lit(1)).alias("c"), F.max("dist").alias("kth"))
-        ok = status.filter(F.lit(final) | ((F.col("c") >= k) & (F.col("kth") <= w))).select(*group)
-        results.append(top.join(ok, group, "left_semi"))
-        if final:
-            if not eq:
-                short = pending.join(status.filter(F.col("c") >= k).select(*group), group, "left_anti")
-                results.append(_fill_disjoint(short, d, top, feats, k, target, group, qid, pid))
-            break
-        pending = materialize(pending.join(ok, group, "left_anti"))
-        if pending.isEmpty():
-            break
-        w *= 2.0
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    numbers = [F.col(f).cast("double").alias(f) for f in feats]
+    goal = F.coalesce(*[F.when(F.col(target) == f, j) for j, f in enumerate(feats)]) if target else F.lit(-1)
+    # Equal queries are searched once, and only the k + 1 smallest ids of equal donors can be anyone's neighbours.
+    alike = Window.partitionBy(*feats, *eq)
+    q = materialize(queries.select(*group, *numbers, *eq, _mask(feats).alias("qmask"), goal.alias("_goal")).dropna(subset=eq or [qid])
+                    .withColumn("_point", F.min(qid).over(Window.partitionBy(*feats, *eq, "_goal"))))
+    d = materialize(donors.select(pid, *numbers, *eq, _mask(feats).alias("dmask")).dropna(subset=eq or [pid])
+                    .withColumn("_copy", F.row_number().over(alike.orderBy(pid))).filter(F.col("_copy") <= k + 1).drop("_copy"))
+    cells = _cells(d, feats)
+    n_tasks = max(4 * q.sparkSession.sparkContext.defaultParallelism, d.count() // (8 * CELL_DONORS))
+
+    def schema(rows: DataFrame) -> str:
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields) + ", _cell int"
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, cell = np.nan_to_num(batch[feats].to_numpy(float)), np.zeros(len(batch), int)
+            for has, tree in cells.items():
+                at = np.flatnonzero(batch["dmask"] == has)
+                row, found = _reached(tree, x[at], np.full(len(at), -1.0))
+                cell[at[row]] = found
+            yield batch.assign(_cell=cell)
+
+    def visiting(rows: DataFrame, first: bool) -> DataFrame:
+        def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for start in range(0, len(batch), BLOCK_QUERIES):
+                    yield _visits(batch.iloc[start:start + BLOCK_QUERIES], cells, feats, first)
+
+        return rows.mapInPandas(visit, schema(rows))
+
+    def search(rows: DataFrame) -> DataFrame:
+        sides = [side.repartition(n_tasks, "_cell").groupBy("_cell") for side in (rows, placed)]
+        return materialize(sides[0].cogroup(sides[1]).applyInPandas(
+            lambda a, b: _closest(a, b, feats, eq, k + 1), "_point long, _goal int, dist double, _donor long"))
+
+    named = d.withColumnRenamed(pid, "_donor")
+    placed = materialize(named.mapInPandas(place, schema(named)))
+    points = q.filter(F.col(qid) == F.col("_point")).select("_point", "_goal", "qmask", *feats, *eq, F.lit(float("inf")).alias("_radius"))
+    own = materialize(visiting(points, True))
+    near = search(own)
+    reach = near.groupBy("_point", "_goal").agg(F.count("*").alias("_found"), F.max("dist").alias("_far"))
+    wide = own.withColumnRenamed("_cell", "_own").join(reach, ["_point", "_goal"], "left").withColumn(
+        "_radius", F.when(F.col("_found") > k, F.col("_far")).otherwise(float("inf"))).drop("_found", "_far")
+    found = near.unionByName(search(visiting(wide, False)))
+    lists = found.groupBy("_point", "_goal").agg(F.slice(F.sort_array(F.collect_list(F.struct("dist", "_donor"))), 1, k + 1).alias("_near"))
+    others = F.slice(F.filter("_near", lambda x: x["_donor"] != F.col(qid)), 1, k)
+    listed = materialize(q.join(lists, ["_point", "_goal"], "left").withColumn("_near", F.coalesce(others, F.array().cast(lists.schema["_near"].dataType))))
+    top = listed.select(*group, F.posexplode("_near").alias("_at", "_x")).select(
+        *group, F.col("_x._donor").alias(pid), "_x.dist", (F.col("_at") + 1).alias("nn_rank"))
+    short = listed.filter(F.size("_near") < k)
+    return top if eq or short.isEmpty() else top.unionByName(_fill_disjoint(short, d, top, feats, k, target, group, qid, pid))
 
 
 def _fill_disjoint(short: DataFrame, d: DataFrame, top: DataFrame, feats, k, target, group, qid, pid) -> DataFrame:

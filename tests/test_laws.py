@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from errorscope.operators import clustering
 from errorscope.operators.features import NUMERIC_FEATURES
+from errorscope.operators import neighbours as missing_neighbours
 from errorscope.operators.neighbours import nearest_neighbours
 from errorscope.operators.trees import expected_value, load_gbt, shap_matrix
 from errorscope.plans import (
@@ -291,6 +292,27 @@ def test_oversampled_neighbours_are_true_nearest(spark, small_dir):
         assert 0 <= r.gap < 1
 
 
+def test_neighbours_of_rows_with_holes_in_many_cells_and_copies(spark, monkeypatch):
+    """Cells of 20 donors, a quarter of which are copies of one row: every donor is stored once."""
+    monkeypatch.setattr(missing_neighbours, "CELL_DONORS", 20)
+    rng = np.random.default_rng(7)
+    x = rng.normal(0, [30.0, 10.0, 3.0], (600, 3)).round(1)
+    x[:150] = x[0]
+    x[450:, 1] = np.nan
+    x[590:, 2] = np.nan
+    df = spark.createDataFrame([(i, *[None if np.isnan(v) else float(v) for v in r]) for i, r in enumerate(x)], "id long, a double, b double, c double")
+    holes = df.filter("b IS NULL").withColumnRenamed("id", "qid").withColumn("target", F.lit("b"))
+    donors = df.withColumnRenamed("id", "pid")
+    cells = missing_neighbours._cells(donors.withColumn("dmask", missing_neighbours._mask(["a", "b", "c"])), ["a", "b", "c"])
+    assert len(cells) == 3 and isinstance(cells[7], tuple)
+    got = nearest_neighbours(holes, donors, ["a", "b", "c"], 4, target="target").toPandas()
+    for i in range(450, 600):
+        both = ~np.isnan(x[i]) & ~np.isnan(x[:450])
+        dist = np.sqrt(3 / both.sum(axis=1) * np.where(both, (x[:450] - x[i]) ** 2, 0.0).sum(axis=1))
+        mine = got[got.qid == i].sort_values("nn_rank")
+        assert mine.pid.tolist() == np.lexsort((np.arange(450), dist))[:4].tolist()
+
+
 def test_nearest_neighbours_with_missing_values_match_brute_force(spark):
     rng = np.random.default_rng(2)
     n = 150
