@@ -11,6 +11,7 @@ from errorscope.functions.stats import safe_corr
 from errorscope.operators.linear import attributions_long, background_means, load_models, predictions_long
 from errorscope.plans.context import SCORED_SQL, AuditContext
 from errorscope.plans.distributions import worst_error_rows
+from errorscope.session import materialize
 from errorscope.sources.tables import collect_small
 
 EXPLAINED_MODEL = "fleet_ridge"
@@ -58,7 +59,8 @@ def attribution_summary(spark: SparkSession, data_dir: str, top: int = 10) -> Da
     """Contribution quartiles and value-contribution correlation of each
     model's ten most important terms."""
     attr = linear_attributions(spark, data_dir)
-    ranks = importance_frame(attr).filter(F.col("rank") <= top).select("model_name", "term", "rank")
+    # One row per term, joined three times: each would go through all contributions again.
+    ranks = materialize(importance_frame(attr).filter(F.col("rank") <= top).select("model_name", "term", "rank"))
     sel = attr.join(F.broadcast(ranks), ["model_name", "term"])
     q = quantile_map(sel, "contribution", [0.25, 0.5, 0.75], ["model_name", "term"])
     stats = sel.groupBy("model_name", "term").agg(
