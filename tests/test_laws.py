@@ -7,6 +7,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -16,7 +17,7 @@ from errorscope.operators import clustering
 from errorscope.operators.features import NUMERIC_FEATURES
 from errorscope.operators import neighbours as missing_neighbours
 from errorscope.operators.neighbours import nearest_neighbours
-from errorscope.operators.trees import expected_value, load_gbt, shap_matrix
+from errorscope.operators.trees import attribute, expected_value, explain, load_gbt, shap_matrix
 from errorscope.plans import (
     collinearity,
     distributions,
@@ -161,6 +162,13 @@ def test_leaves_of_deep_trees_are_attributed_together(spark):
     model = GBTRegressor(labelCol="y", maxIter=2, maxDepth=5, seed=1).fit(data)
     trees = load_gbt(spark, model, f"{checkpoint_dir(spark)}/shap-test-{id(model)}")
     assert all(len(t.groups.tables) * 5 <= len(t.leaves) for t in trees)
+    rows = df.limit(50).localCheckpoint().withColumn("row_id", F.round(F.col("a") * 1e9).cast("long"))
+    steps = explain(rows, trees, ["a", "b", "c", "d", "e"], keep="y")
+    assert "Exchange" not in steps._jdf.queryExecution().executedPlan().toString()  # rows stay where they are
+    plain = attribute(rows, trees, ["a", "b", "c", "d", "e"]).withColumnsRenamed({"shap": "contribution", "feature": "term"})
+    plain = linear.waterfall(plain.withColumn("base_value", F.lit(expected_value(trees)))).withColumnRenamed("term", "feature")
+    both = [t.toPandas().sort_values(["row_id", "step"], ignore_index=True) for t in (steps.drop("y"), plain)]
+    pd.testing.assert_frame_equal(*both)
     phi = shap_matrix(x[:3], trees)
     for i in range(3):
         assert np.allclose(phi[i], _brute_shapley(x[i], trees, 5)[0], atol=1e-9)
