@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from errorscope.functions.hashing import keyed_uniform, keyed_uniforms, text_col
 from errorscope.operators.features import MODEL_FEATURES, NUMERIC_FEATURES
 from errorscope.operators.linear import Term, raw_score
 from errorscope.operators.stress import (
-    damaged_cells, experiment_rates, imputed_errors, outlier_errors, struck_cells, undamaged_counts, with_damage,
+    _ErrorSums, damaged_cells, experiment_rates, imputed_errors, outlier_errors, struck_cells, undamaged_counts, with_damage,
 )
 from errorscope.plans.stress import _fills
 
@@ -114,6 +115,31 @@ def test_linear_models_err_on_filled_cells_as_on_copies_row_by_row(spark):
         "acceleration", F.when(F.col("weight").isNotNull(), F.col("acceleration"))))
 
 
+@pytest.mark.parametrize("features", [MODEL_FEATURES, NUMERIC_FEATURES])
+def test_models_with_the_same_terms_share_a_product(monkeypatch, features):
+    """Many models give the same sums together as alone, also where a value that some of them don't use is not a number."""
+    draw, products = np.random.default_rng(2), []
+    alike = {f"m{i}": [Term("intercept", 1.0 + i, None, None), Term("origin=1", 2.0 - i, "origin", 1), Term("weight", 0.1 * i, "weight", None)]
+             for i in range(5)}
+    models = alike | {"constant": [Term("intercept", 3.0, None, None)], "other": [Term("intercept", 4.0, None, None)]} | LINEAR
+    rows = {"y": draw.integers(0, 4, 70) / 1.0} | {f: draw.integers(0, 3, 70) / 1.0 for f in MODEL_FEATURES}
+    rows["weight"][3] = rows["acceleration"][40] = np.nan
+    damage = draw.integers(0, 2 ** len(features), (70, 6)).astype(np.int16)
+    new = {f: draw.random((70, 6)) for f in features}
+
+    def sums(some):
+        found = _ErrorSums(some, features, 6)
+        found.add(pa.RecordBatch.from_pydict(rows), damage, new)
+        return found.sums
+
+    alone = np.concatenate([sums({name: terms}) for name, terms in models.items()])
+    product = np.tensordot
+    monkeypatch.setattr(np, "tensordot", lambda *a: products.append(1) or product(*a))
+    together = sums(models)
+    assert together == pytest.approx(alone, nan_ok=True) and np.isnan(alone).any() and np.isfinite(alone[5:7]).all()
+    assert len(products) == 2 * 4  # blocks of rows × kinds of models
+
+
 def test_only_damaged_cells_leave_the_tasks(spark):
     drawn = vehicles(spark, 200), experiment_rates(spark, 200, 12, NUMERIC_FEATURES, 43), NUMERIC_FEATURES, 43, BANDS
     found = struck_cells(*drawn)
