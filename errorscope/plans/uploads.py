audit_scored_files: each line of a file is parsed once

Symptom: over the ten times larger uploads, audit_scored_files took 66.9 CPU seconds (JVM 64.2, GC 2.3) for 204,207 lines; one stage used 57 task seconds of them.
Evidence: the plan split every line 45 times and matched 22 patterns inside a join condition, because the filter on usable rows was moved below the parsing, and it did so twice, for a file's largest error and for its shares.
Fix: unusable rows get a null error instead of being filtered, the errors are checkpointed before their two uses, and each cell is looked up, read as a number and typed in separate steps.
Effect: at 1 GB of input CPU 1287 -> 508 s, shuffle 0.27 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 75 -> 26 s, peak JVM execution memory of a task 207 -> 75 MB; at 6 GB of input CPU 6180 -> 2105 s, shuffle 1.65 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 352 -> 184 s, peak JVM execution memory of a task 389 -> 134 MB; with hot keys, at 1 GB of input CPU 1414 -> 664 s, shuffle 0.27 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 79 -> 38 s, peak JVM execution memory of a task 207 -> 75 MB.

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from errorscope.operators.density import exceedance_by_group
+from errorscope.operators.features import any_null
 from errorscope.plans.risk import BANDWIDTH, REPORT_THRESHOLDS
+from errorscope.session import checkpoint_dir
 from errorscope.sources.tables import AuditTables
 from errorscope.sources.uploads import cell_problems, parse_uploads, read_scored_files
 
@@ -69,8 +71,11 @@ def audit_scored_files(spark: SparkSession, folder: str, thresholds: Sequence[fl
     files, rows, quarantine = read_scored_files(spark, folder)
     if quarantine_dir is not None:
         quarantine.write.mode("errorifexists").parquet(quarantine_dir)
-    errors = rows.dropna(subset=list(USABLE)).where("mpg <> 0").select(
-        "file", F.abs((F.col("mpg") - F.col("model_pred")) / F.col("mpg")).alias("e"))
+    # A filter on the cells would be moved below their parsing and parse each line again for every cell.
+    usable = ~any_null(USABLE) & (F.col("mpg") != 0)
+    checkpoint_dir(spark)
+    errors = rows.select(
+        "file", F.when(usable, F.abs((F.col("mpg") - F.col("model_pred")) / F.col("mpg"))).alias("e")).checkpoint()
     found = exceedance_by_group(errors, "e", "file", thresholds, BANDWIDTH)
     wanted = files.select("file", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"))
     return wanted.join(found, ["file", "threshold"], "left").withColumn("n", F.coalesce("n", F.lit(0)))

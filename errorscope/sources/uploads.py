@@ -34,14 +34,6 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def _number(text: Column, kind: str) -> Column:
-    t = F.trim(text)
-    num = F.when(t.rlike(NUMBER), t.try_cast("double"))
-    if kind == "double":
-        return num
-    return F.when(num == F.floor(num), num.try_cast(kind))
-
-
 def split_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(headers, data lines): headers as (upload_id, names array); data lines
     with their fields and a `blank` flag."""
@@ -65,12 +57,15 @@ def bind_lines(lines: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, DataFra
               .when(~good_key, "bad key"))
     status = lines.withColumn("reason", F.when(~F.col("blank"), reason))
     good = status.filter(~F.col("blank") & F.col("reason").isNull())
-    cols = []
-    for out, name, kind in UPLOAD_COLUMNS:
-        idx = F.array_position("names", name)
-        cell = F.when(idx > 0, F.element_at("fields", idx.cast("int")))
-        cols.append(_number(cell, kind).alias(out))
-    rows = good.select(*ids, key_text.try_cast("long").alias("row_key"), *cols)
+    # One step at a time, so that each cell is looked up and read once.
+    names = [out for out, _, _ in UPLOAD_COLUMNS]
+    at = {out: F.array_position("names", name).cast("int") for out, name, _ in UPLOAD_COLUMNS}
+    cells = good.select(*ids, key_text.try_cast("long").alias("row_key"), *[
+        F.trim(F.when(at[c] > 0, F.element_at("fields", at[c]))).alias(c) for c in names])
+    numbers = cells.select(*ids, "row_key", *[F.when(F.col(c).rlike(NUMBER), F.col(c).try_cast("double")).alias(c) for c in names])
+    rows = numbers.select(*ids, "row_key", *[
+        F.col(c) if kind == "double" else F.when(F.col(c) == F.floor(c), F.col(c).try_cast(kind)).alias(c)
+        for c, _, kind in UPLOAD_COLUMNS])
     quarantine = status.filter(~F.col("blank") & F.col("reason").isNotNull()).select(*ids, "line", "reason")
     return rows, quarantine, status
 
